@@ -68,6 +68,8 @@ def _same(a, b, rel=1e-6, abs_=1e-6):
 
 def _key(v):
     v = _norm(v)
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        v = v.date()
     return (v is None, str(v))
 
 
