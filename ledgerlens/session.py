@@ -23,10 +23,16 @@ BASE_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   conf: dict | None = None) -> SparkSession:
-    """Create or fetch a session with the library's base settings."""
+    """Create or fetch a session with the library's base settings.
+
+    With a ``local[...]`` master the single JVM is both driver and executor, so
+    it gets a larger heap unless ``conf`` says otherwise.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark.driver.memory" not in (conf or {}):
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in {**BASE_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

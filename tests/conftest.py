@@ -15,7 +15,7 @@ def data_dir():
 def spark():
     session = build_session("local[4]", app_name="ledgerlens-tests",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.driver.memory": "4g"})
+                                  "spark.driver.memory": "6g"})
     yield session
     session.stop()
 
