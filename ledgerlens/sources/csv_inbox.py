@@ -43,6 +43,26 @@ def _decimal(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), c.cast("decimal(18,2)"))
 
 
+def header_cell(name: str) -> Column:
+    """The cell under header ``name`` (columns ``header`` and ``cells``), with
+    the no-value tokens turned into null."""
+    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    raw = F.when(pos > 0, F.try_element_at(F.col("cells"), F.greatest(pos, F.lit(1))))
+    return F.when(~raw.isin(*NULL_TOKENS), raw)
+
+
+def conform_cells() -> list[Column]:
+    """Typed ledger columns from cell text bound by header name: integer ids and
+    counts, ISO dates (a trailing time is dropped), decimal revenue, text as is."""
+    cell = header_cell
+    return [_integer(cell("user_id")).alias("user_id"), _iso_date(cell("date")).alias("date"),
+            _decimal(cell("revenue")).alias("revenue"), cell("status").alias("status"),
+            _iso_date(cell("last_activity_date")).alias("last_activity_date"),
+            cell("support_ticket_text").alias("support_ticket_text"),
+            _integer(cell("visitors")).alias("visitors"), cell("payment_status").alias("payment_status"),
+            cell("plan_type").alias("plan_type"), cell("region").alias("region")]
+
+
 def split_files(raw_files: DataFrame) -> DataFrame:
     """One row per non-empty record: ``file_id``, ``tenant_id``, ``path``,
     ``line_number`` (0 is the header) and the parsed ``cells``."""
@@ -77,19 +97,7 @@ def read_inbox(raw_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     accepted = checked.filter(F.size("missing") == 0).select("file_id", "header")
     data = records.filter(F.col("line_number") > 0).join(accepted, "file_id")
 
-    def cell(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.element_at(F.col("cells"), F.greatest(pos, F.lit(1))))
-        return F.when(~raw.isin(*NULL_TOKENS), raw)
-
-    conformed = data.select(
-        "file_id", "line_number", "tenant_id",
-        _integer(cell("user_id")).alias("user_id"), _iso_date(cell("date")).alias("date"),
-        _decimal(cell("revenue")).alias("revenue"), cell("status").alias("status"),
-        _iso_date(cell("last_activity_date")).alias("last_activity_date"),
-        cell("support_ticket_text").alias("support_ticket_text"),
-        _integer(cell("visitors")).alias("visitors"), cell("payment_status").alias("payment_status"),
-        cell("plan_type").alias("plan_type"), cell("region").alias("region"))
+    conformed = data.select("file_id", "line_number", "tenant_id", *conform_cells())
     good = F.col("user_id").isNotNull() & F.col("date").isNotNull()
     rows = conformed.filter(good)
     quarantined = conformed.filter(~good).select(

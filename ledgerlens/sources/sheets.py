@@ -30,7 +30,7 @@ def rows_to_table(rows: DataFrame, key: str = "spreadsheet_id") -> DataFrame:
 def cell(name: str) -> Column:
     """The bound cell under header ``name`` (the first such column), null if absent."""
     pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.element_at(F.col("values"), F.greatest(pos, F.lit(1))))
+    return F.when(pos > 0, F.try_element_at(F.col("values"), F.greatest(pos, F.lit(1))))
 
 
 def _leading_date(c: Column) -> Column:
