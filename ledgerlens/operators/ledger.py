@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.broadcast import small_side
+from ledgerlens.plans.broadcast import broadcast_if, small_side
 
 BY = ("tenant_id",)
 STATUSES = ("active", "churned", "trial")
@@ -35,16 +35,42 @@ def anchors_from_as_of(as_of: DataFrame) -> DataFrame:
         "previous_month_start", F.add_months(cs, -1))
 
 
+class Clock:
+    """The reporting clocks of all groups, materialised once.
+
+    ``table`` is the anchor table (broadcast when small), ``groups`` its row
+    count, and ``earliest_previous`` the earliest previous-month start over all
+    groups: a literal lower bound on the dates any current or previous-month
+    question needs, which the Parquet scan uses to skip older row groups.
+    """
+
+    def __init__(self, ledger: DataFrame, by: Sequence[str] = BY, anchors: DataFrame | None = None):
+        anchors = (period_anchors(ledger, by) if anchors is None else anchors).cache()
+        # One job gives both the size check and the literal date bound.
+        stats = anchors.agg(F.count(F.lit(1)).alias("n"), F.min("previous_month_start").alias("lo")).first()
+        self.groups, self.earliest_previous = stats["n"], stats["lo"]
+        self.table = broadcast_if(anchors, self.groups)
+
+    def recent(self, ledger: DataFrame) -> DataFrame:
+        """Ledger rows that can fall in some group's current or previous month."""
+        if self.earliest_previous is None:
+            return ledger
+        return ledger.filter(F.col("date") >= F.lit(self.earliest_previous))
+
+
 def with_periods(ledger: DataFrame, by: Sequence[str] = BY,
-                 anchors: DataFrame | None = None) -> DataFrame:
+                 anchors: "DataFrame | Clock | None" = None) -> DataFrame:
     """Attach T, CS, PS and the row flags ``cur``, ``prev``, ``before``.
 
     The anchor table has one row per group, so it is broadcast after a size
     check; the ledger itself is never shuffled for this step. Rows dated after
     a supplied ``as_of_date`` are dropped.
     """
-    anchors = period_anchors(ledger, by) if anchors is None else anchors
-    lp = ledger.join(small_side(anchors), list(by))
+    if isinstance(anchors, Clock):
+        table = anchors.table
+    else:
+        table = small_side(period_anchors(ledger, by) if anchors is None else anchors)
+    lp = ledger.join(table, list(by))
     lp = lp.filter(F.col("date") <= F.col("as_of_date"))
     return (lp.withColumn("cur", F.col("date") >= F.col("current_month_start"))
               .withColumn("prev", (F.col("date") >= F.col("previous_month_start"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import as_double, guarded_pct, guarded_ratio, money_sum
 from ledgerlens.functions.registry import METRIC_IDS, PLACEHOLDER_VALUES, PROXY_METRICS
 from ledgerlens.operators.ledger import (
-    BY, anchors_from_as_of, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero,
+    BY, Clock, anchors_from_as_of, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero,
     with_periods,
 )
-from ledgerlens.plans.broadcast import small_side
+from ledgerlens.plans.broadcast import broadcast_if
 
 
 
@@ -155,20 +155,22 @@ def row_totals(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return ledger.groupBy(*by).agg(*[c.alias(n) for n, c in _row_measures().items()])
 
 
-def downgrade_revenue(lp: DataFrame, rollup: DataFrame, summary: DataFrame,
-                      by: Sequence[str] = BY) -> DataFrame:
+def downgrade_revenue(ledger: DataFrame, clock: Clock, by: Sequence[str] = BY) -> DataFrame:
     """Revenue of current-month rows of last month's paying customers whose own
     revenue is below the group's whole previous-month active revenue.
 
-    Only current-month rows take part, and they are semi-joined to the set of
-    last month's paying customers, so this second pass is small.
+    Only rows of the current and previous month take part (a literal date bound
+    reaches the Parquet scan); last month's paying customers and their revenue
+    come from the same recent rows, so the customer rollup is not read again.
     """
-    pr = small_side(summary.select(*by, F.col("previous_mrr").alias("_pr")))
-    pc = rollup.filter(F.col("active_previous")).select(*by, "user_id")
-    rows = (lp.filter(F.col("cur")).select(*by, "user_id", "revenue")
-              .join(pc, [*by, "user_id"], "left_semi")
-              .join(pr, list(by))
-              .filter(F.col("revenue") < F.col("_pr")))
+    recent = with_periods(clock.recent(ledger), by, clock)
+    paid_before = recent.filter(is_active() & F.col("prev"))
+    pr = broadcast_if(paid_before.groupBy(*by).agg(money_sum(revenue_or_zero()).alias("_pr")), clock.groups)
+    pc = paid_before.select(*by, "user_id").distinct()
+    rows = (recent.filter(F.col("cur")).select(*by, "user_id", "revenue")
+                  .join(pc, [*by, "user_id"], "left_semi")
+                  .join(pr, list(by))
+                  .filter(F.col("revenue") < F.col("_pr")))
     return rows.groupBy(*by).agg(money_sum("revenue").alias("downgrade_revenue"))
 
 
@@ -271,16 +273,18 @@ _INPUT_PRESENCE = {
 
 
 def tenant_metrics(ledger: DataFrame, by: Sequence[str] = BY, with_downgrade: bool = True,
-                   anchors: DataFrame | None = None) -> DataFrame:
+                   anchors: "DataFrame | Clock | None" = None) -> DataFrame:
     """Wide table: one row per group with every data-driven registry metric.
 
     Unused columns are pruned by the optimizer, so callers select what they need.
     """
-    lp = with_periods(ledger_rows(ledger), by, anchors)
+    rows = ledger_rows(ledger)
+    clock = anchors if isinstance(anchors, Clock) else Clock(rows, by, anchors)
+    lp = with_periods(rows, by, clock)
     rollup = customer_rollup(lp, by)
     summary = tenant_summary(rollup, by)
     if with_downgrade:
-        dg = downgrade_revenue(lp, rollup, summary, by)
+        dg = downgrade_revenue(rows, clock, by)
         summary = (summary.join(dg, list(by), "left")
                           .withColumn("downgrade_revenue",
                                       F.coalesce("downgrade_revenue", F.lit(0).cast("decimal(28,2)"))))
@@ -293,7 +297,7 @@ def tenant_metrics(ledger: DataFrame, by: Sequence[str] = BY, with_downgrade: bo
 
 def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
                            reference_constants: bool = True,
-                           anchors: DataFrame | None = None) -> DataFrame:
+                           anchors: "DataFrame | Clock | None" = None) -> DataFrame:
     """All 67 registry metrics in long form ``(position, metric_id, value, basis)``.
 
     ``basis`` is ``measured`` for values computed from the ledger, ``proxy`` for
@@ -344,13 +348,14 @@ def _monthly_pairs(s: dict[str, Column]) -> dict[str, tuple[Column, Column]]:
     }
 
 
-def period_deltas(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def period_deltas(ledger: DataFrame, by: Sequence[str] = BY,
+                  anchors: "DataFrame | Clock | None" = None) -> DataFrame:
     """Month-over-month change of the twelve dashboard keys, by the product's rules.
 
     Five keys compare the current month with the previous one; the other seven
     pair the current value with an invented previous value (basis ``proxy``).
     """
-    lp = with_periods(ledger_rows(ledger), by)
+    lp = with_periods(ledger_rows(ledger), by, anchors)
     summary = tenant_summary(customer_rollup(lp, by), by)
     s = {c: F.col(c) for c in summary.columns}
     pairs = _monthly_pairs(s)

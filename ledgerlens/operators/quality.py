@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, money_sum
 from ledgerlens.operators.ledger import BY, STATUSES, is_active, ledger_rows, revenue_or_zero
+from ledgerlens.plans.broadcast import small_side
 
 IDENTITY_COLUMNS = ("row_id", "upload_id")
 
@@ -30,8 +31,17 @@ def with_copy_rank(payments: DataFrame) -> DataFrame:
 
 
 def deduplicate_ledger(payments: DataFrame) -> DataFrame:
-    """The ledger without re-sent copies; every other row is kept unchanged."""
-    return with_copy_rank(payments).filter(F.col("copy_rank") == 1).drop("copy_rank")
+    """The ledger without re-sent copies; every other row is kept unchanged.
+
+    A hash aggregate on the content columns keeps the identity of the first
+    copy (smallest row_id); copies that meet in one task collapse before the
+    shuffle.
+    """
+    content = content_columns(payments)
+    first = F.min_by(F.struct(*IDENTITY_COLUMNS), F.col("row_id")).alias("_first")
+    kept = payments.groupBy(*content).agg(first)
+    return kept.select(*[F.col(f"_first.{c}").alias(c) if c in IDENTITY_COLUMNS else F.col(c)
+                         for c in payments.columns])
 
 
 def ledger_quality_report(uploads: DataFrame, payments: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def late_arrival_restatement(payments: DataFrame, uploads: DataFrame,
     A row is reported on time when its upload arrived before the first day of
     the second month after the row's month (00:00 UTC).
     """
-    arrivals = uploads.select("upload_id", F.col("uploaded_at").alias("_arrived"))
+    arrivals = small_side(uploads.select("upload_id", F.col("uploaded_at").alias("_arrived")))
     rows = (ledger_rows(payments).filter(is_active())
             .join(arrivals, "upload_id", "left")
             .withColumn("month_start", F.trunc("date", "MM")))

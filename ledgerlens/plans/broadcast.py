@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small derived table once and broadcast it if it is proven small.
-
-    The table is cached so the row count and the later join share one
-    computation; a lost executor simply recomputes the cached blocks.
-    """
+def cached_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache a small derived table and count it (one job); later uses read the cache.
+    A lost executor simply recomputes its cached blocks from lineage."""
     df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df, df.count()
+
+
+def broadcast_if(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``rows`` (a proven upper bound of ``df``'s size) is small."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Materialise a small derived table once and broadcast it if it is proven small."""
+    df, n = cached_count(df)
+    return broadcast_if(df, n, max_rows)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.sources.csv_inbox import OUTPUT_SCHEMA, read_inbox
 from ledgerlens.sources.fs import list_names, write_text_atomic
