@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, guarded_pct, money_sum
 from ledgerlens.operators.ledger import BY, is_active, ledger_rows, revenue_or_zero
+from ledgerlens.plans.broadcast import small_side
 
 FUNNEL = ("lead", "mql", "sql", "closed_won")
 
@@ -23,36 +24,33 @@ def lead_funnel(stages: DataFrame, by: Sequence[str] = BY,
                 funnel: Sequence[str] = FUNNEL) -> DataFrame:
     """Leads reaching each stage in order and the pass rate from the stage before.
 
-    A stage counts at its earliest time at or after the previous stage's. Each
-    lead's few stage rows are gathered into one array and resolved with array
-    functions, so the whole funnel costs one shuffle by lead.
+    A stage counts at its earliest time at or after the previous stage's. Stage
+    times are found one stage at a time: the rows of a stage are joined to each
+    lead's previous-stage time (one row per lead; broadcast when small) and
+    reduced with a partial-then-final ``min``, so no lead's rows are gathered
+    into one place however many there are.
     """
-    s = clean_stages(stages).filter(F.col("stage").isin(*funnel))
-    leads = s.groupBy(*by, "lead_id").agg(F.collect_list(F.struct("stage", "ts")).alias("_rows"))
-    # Each stage time depends on the one before, so they are added one by one.
-    staged = leads
-    prev_name = None
+    s = clean_stages(stages).filter(F.col("stage").isin(*funnel)).select(*by, "lead_id", "stage", "ts")
+    keys = [*by, "lead_id"]
+    reached = None
     for i, stage in enumerate(funnel):
-        staged = staged.withColumn(f"_t{i}", F.array_min(F.transform("_rows", _stage_time(stage, prev_name))))
-        prev_name = f"_t{i}"
-    counts = staged.groupBy(*by).agg(*[F.count(f"_t{i}").alias(f"_n{i}") for i in range(len(funnel))])
+        rows = s.filter(F.col("stage") == stage)
+        if reached is not None:
+            rows = rows.join(small_side(reached), keys).filter(F.col("ts") >= F.col("_t"))
+        reached = rows.groupBy(*keys).agg(F.min("ts").alias("_t"))
+        counts = reached.groupBy(*by).agg(F.count(F.lit(1)).alias(f"_n{i}"))
+        totals = counts if i == 0 else totals.join(counts, list(by), "left")
+    tenants = s.select(*by).distinct()
+    counts = tenants.join(totals, list(by), "left").fillna(0, [f"_n{i}" for i in range(len(funnel))])
     entries = []
     for i, stage in enumerate(funnel):
         n = F.col(f"_n{i}")
         pct = F.lit(100.0) if i == 0 else guarded_pct(n, F.col(f"_n{i - 1}"))
         entries.append(F.struct(F.lit(stage).alias("stage"), F.lit(i + 1).alias("stage_order"),
-                                n.alias("reached"), pct.alias("pct_of_previous")))
+                                n.cast("bigint").alias("reached"), pct.alias("pct_of_previous")))
     return counts.select(*by, F.inline(F.array(*entries)))
 
 
-def _stage_time(stage: str, after: str | None):
-    """Element function: the row's time if it is ``stage`` at or after column ``after``."""
-    def pick(r: Column) -> Column:
-        ok = r["stage"] == stage
-        return F.when(ok if after is None else ok & (r["ts"] >= F.col(after)), r["ts"])
-    return pick
-
-
 def _first_stage_month(stages: DataFrame, stage: str, by: Sequence[str]) -> DataFrame:
     return (clean_stages(stages).filter(F.col("stage") == stage)
             .groupBy(*by, "lead_id").agg(F.min("ts").alias("_first"))

@@ -1,16 +1,16 @@
 """Ledger hygiene: validation counts, removal of re-sent rows, late arrivals.
 
 Tenants re-send rows in later uploads (same values, new ``row_id`` and
-``upload_id``). Copies are found by partitioning on every content column, which
-spreads rows evenly (even a customer with many rows has many distinct rows) and
-compares nulls as equal.
+``upload_id``). Copies are found with a hash aggregate on every content column
+(grouping compares nulls as equal); copies that meet in one task collapse before
+the shuffle, so even a row sent many times costs little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, money_sum
@@ -24,12 +24,6 @@ def content_columns(payments: DataFrame) -> list[str]:
     return [c for c in payments.columns if c not in IDENTITY_COLUMNS]
 
 
-def with_copy_rank(payments: DataFrame) -> DataFrame:
-    """Adds ``copy_rank``: 1 for the first (smallest row_id) of each set of equal rows."""
-    w = Window.partitionBy(*content_columns(payments)).orderBy("row_id")
-    return payments.withColumn("copy_rank", F.row_number().over(w))
-
-
 def deduplicate_ledger(payments: DataFrame) -> DataFrame:
     """The ledger without re-sent copies; every other row is kept unchanged.
 
@@ -45,16 +39,24 @@ def deduplicate_ledger(payments: DataFrame) -> DataFrame:
 
 
 def ledger_quality_report(uploads: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per upload: rows, missing required values, unknown statuses, refunds and re-sent rows."""
-    ranked = with_copy_rank(payments)
-    per_upload = ranked.groupBy("upload_id").agg(
+    """Per upload: rows, missing required values, unknown statuses, refunds and re-sent rows.
+
+    A row is re-sent when an equal row has a smaller row_id. Each set of equal
+    rows is reduced by a hash aggregate to its first copy's upload; an upload's
+    re-sent rows are its rows minus the first copies it holds.
+    """
+    firsts = (payments.groupBy(*content_columns(payments))
+                      .agg(F.min_by("upload_id", F.col("row_id")).alias("upload_id"))
+                      .groupBy("upload_id").agg(F.count(F.lit(1)).alias("_firsts")))
+    per_upload = payments.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("user_id").isNull()).alias("n_missing_user"),
         F.count_if(F.col("date").isNull()).alias("n_missing_date"),
         F.count_if(F.col("revenue").isNull()).alias("n_missing_revenue"),
         F.count_if(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))).alias("n_bad_status"),
-        F.count_if(F.col("revenue") < 0).alias("n_negative_revenue"),
-        F.count_if(F.col("copy_rank") > 1).alias("n_resent"))
+        F.count_if(F.col("revenue") < 0).alias("n_negative_revenue"))
+    per_upload = (per_upload.join(firsts, "upload_id", "left")
+                            .withColumn("n_resent", F.col("n_rows") - F.coalesce("_firsts", F.lit(0))))
     counts = ["n_rows", "n_missing_user", "n_missing_date", "n_missing_revenue", "n_bad_status",
               "n_negative_revenue", "n_resent"]
     return (uploads.select("upload_id", "tenant_id", "uploaded_at")
