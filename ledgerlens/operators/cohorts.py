@@ -129,6 +129,36 @@ def mrr_movements(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                          as_double("closing").alias("closing"))
 
 
+def textbook_revenue_retention(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Textbook monthly retention from the MRR bridge, per group and month.
+
+    For each month after a group's first active month: net revenue retention
+    ``100 * (opening + expansion - contraction - churned) / opening``, gross
+    revenue retention ``100 * (opening - contraction - churned) / opening``
+    (null without opening MRR), and logo churn: the percent of last month's
+    paying customers without an active row this month.
+    """
+    moves = mrr_movements(ledger, by).filter(F.col("opening") != 0)
+    paying = (customer_months(ledger, by).filter(F.col("has_active"))
+              .select(*by, "user_id", "month_start"))
+    nxt = F.lead("month_start").over(Window.partitionBy(*by, "user_id").orderBy("month_start"))
+    logos = (paying.withColumn("_stays", F.coalesce(nxt == F.add_months("month_start", 1), F.lit(False)))
+                   .groupBy(*by, F.add_months("month_start", 1).alias("month_start"))
+                   .agg(F.count(F.lit(1)).alias("opening_customers"),
+                        F.count_if(~F.col("_stays")).alias("churned_customers")))
+    o = F.col("opening")
+    return (moves.join(logos, [*by, "month_start"], "left")
+                 .select(*by, "month_start", "opening",
+                         (F.lit(100.0) * (o + F.col("expansion") - F.col("contraction") - F.col("churned")) / o)
+                         .alias("net_revenue_retention"),
+                         (F.lit(100.0) * (o - F.col("contraction") - F.col("churned")) / o)
+                         .alias("gross_revenue_retention"),
+                         F.coalesce("opening_customers", F.lit(0)).cast("bigint").alias("opening_customers"),
+                         F.coalesce("churned_customers", F.lit(0)).cast("bigint").alias("churned_customers"),
+                         guarded_pct(F.col("churned_customers"), F.col("opening_customers"))
+                         .alias("logo_churn_rate")))
+
+
 def monthly_metric_history(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Headline metrics as they would have been reported at the end of each month.
 
