@@ -15,144 +15,158 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import as_double, guarded_pct, guarded_ratio, money_sum
 from ledgerlens.functions.registry import METRIC_IDS, PLACEHOLDER_VALUES, PROXY_METRICS
-from ledgerlens.operators.ledger import (
-    BY, Clock, anchors_from_as_of, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero,
-    with_periods,
-)
+from ledgerlens.operators.ledger import BY, Clock, anchors_from_as_of, ledger_rows, with_periods
 from ledgerlens.plans.broadcast import broadcast_if
 
 
 
-def _flag(c: Column) -> Column:
-    return F.coalesce(F.bool_or(c), F.lit(False))
+# Aggregates and formulas are written as SQL expression text: each expression
+# then costs one call into the JVM to build, instead of one call per operator.
+ACT = "coalesce(status = 'active', false)"
+CHU = "coalesce(status = 'churned', false)"
+TRI = "coalesce(status = 'trial', false)"
+REV = "coalesce(revenue, CAST(0 AS DECIMAL(18,2)))"
 
 
-def _row_measures() -> dict[str, Column]:
+def _msum(x: str, cond: str | None = None) -> str:
+    inner = f"CASE WHEN {cond} THEN {x} END" if cond else x
+    return f"coalesce(sum({inner}), CAST(0 AS DECIMAL(28,2)))"
+
+
+def _flag(cond: str) -> str:
+    return f"coalesce(bool_or({cond}), false)"
+
+
+def _ratio(num: str, den: str, default: str = "0D", scale: str = "1D") -> str:
+    """``scale * num / den`` when ``den > 0``, else ``default`` (SQL text)."""
+    return (f"CASE WHEN CAST({den} AS DOUBLE) > 0 THEN try_divide(CAST({num} AS DOUBLE) * {scale}, "
+            f"CAST({den} AS DOUBLE)) ELSE {default} END")
+
+
+def _pct(num: str, den: str, default: str = "0D") -> str:
+    return _ratio(num, den, default, "100D")
+
+
+def _exprs(named: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in named.items()]
+
+
+def _row_measures() -> dict[str, str]:
     """Row-level sums and counts that add up across customers."""
     return {
-        "n_rows": F.count(F.lit(1)),
-        "revenue": money_sum(revenue_or_zero()),
-        "positive_rows": F.count_if(F.col("revenue") > 0),
-        "positive_revenue": money_sum("revenue", F.col("revenue") > 0),
-        "visitors": F.coalesce(F.sum("visitors"), F.lit(0)),
-        "visitors_n": F.count("visitors"),
-        "returns": F.coalesce(F.sum("returns"), F.lit(0)),
-        "returns_n": F.count("returns"),
-        "carts_started": F.coalesce(F.sum("carts_started"), F.lit(0)),
-        "carts_started_n": F.count("carts_started"),
-        "carts_completed": F.coalesce(F.sum("carts_completed"), F.lit(0)),
-        "fraud_rows": F.count_if(F.col("is_fraud")),
-        "fraud_n": F.count("is_fraud"),
-        "interest_income": money_sum("interest_income"),
-        "interest_income_n": F.count("interest_income"),
-        "interest_expense": money_sum("interest_expense"),
-        "failed_rows": F.count_if(F.col("payment_status") == "failed"),
-        "payment_status_n": F.count("payment_status"),
-        "cogs": money_sum("cogs"),
-        "cogs_n": F.count("cogs"),
-        "avg_inventory_sum": money_sum("avg_inventory"),
-        "avg_inventory_n": F.count("avg_inventory"),
-        "staff_count_sum": money_sum("staff_count"),
-        "staff_count_n": F.count("staff_count"),
-        "ticket_rows": F.count("support_ticket_text"),
-        "active_revenue_all": money_sum(revenue_or_zero(), is_active()),
-        "active_rows_with_revenue": F.count_if(is_active() & F.col("revenue").isNotNull()),
+        "n_rows": "count(1)",
+        "revenue": _msum(REV),
+        "positive_rows": "count_if(revenue > 0)",
+        "positive_revenue": _msum("revenue", "revenue > 0"),
+        "visitors": "coalesce(sum(visitors), 0)",
+        "visitors_n": "count(visitors)",
+        "returns": "coalesce(sum(returns), 0)",
+        "returns_n": "count(returns)",
+        "carts_started": "coalesce(sum(carts_started), 0)",
+        "carts_started_n": "count(carts_started)",
+        "carts_completed": "coalesce(sum(carts_completed), 0)",
+        "fraud_rows": "count_if(is_fraud)",
+        "fraud_n": "count(is_fraud)",
+        "interest_income": _msum("interest_income"),
+        "interest_income_n": "count(interest_income)",
+        "interest_expense": _msum("interest_expense"),
+        "failed_rows": "count_if(payment_status = 'failed')",
+        "payment_status_n": "count(payment_status)",
+        "cogs": _msum("cogs"),
+        "cogs_n": "count(cogs)",
+        "avg_inventory_sum": _msum("avg_inventory"),
+        "avg_inventory_n": "count(avg_inventory)",
+        "staff_count_sum": _msum("staff_count"),
+        "staff_count_n": "count(staff_count)",
+        "ticket_rows": "count(support_ticket_text)",
+        "active_revenue_all": _msum(REV, ACT),
+        "active_rows_with_revenue": f"count_if({ACT} AND revenue IS NOT NULL)",
     }
 
 
-def _period_measures() -> dict[str, Column]:
+def _period_measures() -> dict[str, str]:
     """Per-customer aggregates that need the reporting clock."""
-    cur, prev, before = F.col("cur"), F.col("prev"), F.col("before")
     return {
-        "revenue_current": money_sum(revenue_or_zero(), cur),
-        "revenue_previous": money_sum(revenue_or_zero(), prev),
-        "active_revenue_current": money_sum(revenue_or_zero(), is_active() & cur),
-        "active_revenue_previous": money_sum(revenue_or_zero(), is_active() & prev),
-        "active_revenue_before": money_sum(revenue_or_zero(), is_active() & before),
-        "churned_revenue_current": money_sum(revenue_or_zero(), is_churned() & cur),
-        "active_current": _flag(is_active() & cur),
-        "active_previous": _flag(is_active() & prev),
-        "active_before": _flag(is_active() & before),
-        "churned_current": _flag(is_churned() & cur),
-        "churned_previous": _flag(is_churned() & prev),
-        "any_current": _flag(cur),
+        "revenue_current": _msum(REV, "cur"),
+        "revenue_previous": _msum(REV, "prev"),
+        "active_revenue_current": _msum(REV, f"{ACT} AND cur"),
+        "active_revenue_previous": _msum(REV, f"{ACT} AND prev"),
+        "active_revenue_before": _msum(REV, f"{ACT} AND before"),
+        "churned_revenue_current": _msum(REV, f"{CHU} AND cur"),
+        "active_current": _flag(f"{ACT} AND cur"),
+        "active_previous": _flag(f"{ACT} AND prev"),
+        "active_before": _flag(f"{ACT} AND before"),
+        "churned_current": _flag(f"{CHU} AND cur"),
+        "churned_previous": _flag(f"{CHU} AND prev"),
+        "any_current": _flag("cur"),
         # Revenue of the customer's first active row (smallest row_id) of each month.
-        "first_previous_revenue": F.min_by("revenue", F.when(is_active() & prev, F.col("row_id"))),
-        "first_current_revenue": F.min_by("revenue", F.when(is_active() & cur, F.col("row_id"))),
+        "first_previous_revenue": f"min_by(revenue, CASE WHEN {ACT} AND prev THEN row_id END)",
+        "first_current_revenue": f"min_by(revenue, CASE WHEN {ACT} AND cur THEN row_id END)",
     }
 
 
-def _customer_measures() -> dict[str, Column]:
+def _customer_measures() -> dict[str, str]:
     return {
-        "first_date": F.min("date"),
-        "last_date": F.max("date"),
-        "has_active": _flag(is_active()),
-        "has_churned": _flag(is_churned()),
-        "has_trial": _flag(is_trial()),
-        "last_activity_date": F.max("last_activity_date"),
+        "first_date": "min(date)",
+        "last_date": "max(date)",
+        "has_active": _flag(ACT),
+        "has_churned": _flag(CHU),
+        "has_trial": _flag(TRI),
+        "last_activity_date": "max(last_activity_date)",
     }
 
 
+ANCHOR_COLUMNS = ("as_of_date", "current_month_start", "previous_month_start")
+
+
 def customer_rollup(lp: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """One row per (group, customer) from a ledger that carries period flags."""
-    aggs = {**_row_measures(), **_customer_measures(), **_period_measures()}
-    keep = [*by, "as_of_date", "current_month_start", "previous_month_start"]
-    return (lp.groupBy(*by, "user_id")
-              .agg(F.first("as_of_date").alias("as_of_date"),
-                   F.first("current_month_start").alias("current_month_start"),
-                   F.first("previous_month_start").alias("previous_month_start"),
-                   *[c.alias(n) for n, c in aggs.items()])
-              .select(*keep, "user_id", *aggs.keys()))
+    aggs = {**{c: f"first({c})" for c in ANCHOR_COLUMNS}, **_row_measures(), **_customer_measures(),
+            **_period_measures()}
+    return lp.groupBy(*by, "user_id").agg(*_exprs(aggs)).select(*by, *ANCHOR_COLUMNS, "user_id",
+                                                                 *list(aggs)[len(ANCHOR_COLUMNS):])
 
 
 def tenant_summary(rollup: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Per-group totals of the customer rollup (one small row per group)."""
-    r = F.col
-    sums = {n: F.sum(n) for n in _row_measures()}
-    in_pc = r("active_previous")
+    both = "active_previous AND active_current"
     aggs = {
-        **sums,
-        "as_of_date": F.first("as_of_date"),
-        "current_month_start": F.first("current_month_start"),
-        "previous_month_start": F.first("previous_month_start"),
-        "total_users": F.count(F.lit(1)),
-        "active_users": F.count_if(r("has_active")),
-        "churned_users": F.count_if(r("has_churned")),
-        "trial_users": F.count_if(r("has_trial")),
-        "new_users": F.count_if(r("any_current")),
-        "mrr": F.sum("active_revenue_current"),
-        "previous_mrr": F.sum("active_revenue_previous"),
-        "churned_revenue": F.sum("churned_revenue_current"),
-        "active_revenue_before": F.sum("active_revenue_before"),
-        "churned_current_users": F.count_if(r("churned_current")),
-        "churned_previous_users": F.count_if(r("churned_previous")),
-        "active_current_users": F.count_if(r("active_current")),
-        "active_previous_users": F.count_if(in_pc),
-        "revenue_current_total": F.sum("revenue_current"),
-        "revenue_previous_total": F.sum("revenue_previous"),
-        "active_before_users": F.count_if(r("active_before")),
-        "pc_current_revenue": money_sum("revenue_current", in_pc),
-        "pc_retained_revenue": money_sum("revenue_current", in_pc & r("active_current")),
-        "pc_churned_revenue": money_sum("churned_revenue_current", in_pc),
-        "both_month_users": F.count_if(in_pc & r("active_current")),
-        "upgraded_users": F.count_if(in_pc & r("active_current")
-                                     & (r("first_current_revenue") > r("first_previous_revenue"))),
-        "downgraded_users": F.count_if(in_pc & r("active_current")
-                                       & (r("first_current_revenue") < r("first_previous_revenue"))),
-        "reactivated_users": F.count_if(r("has_churned") & r("has_active")),
-        "converted_trial_users": F.count_if(r("has_trial") & r("has_active")),
-        "multi_row_users": F.count_if(r("n_rows") >= 2),
-        "lifetime_months_sum": F.sum(F.when(r("n_rows") >= 2,
-                                            F.datediff("last_date", "first_date") / 30.0)),
+        **{n: f"sum({n})" for n in _row_measures()},
+        **{c: f"first({c})" for c in ANCHOR_COLUMNS},
+        "total_users": "count(1)",
+        "active_users": "count_if(has_active)",
+        "churned_users": "count_if(has_churned)",
+        "trial_users": "count_if(has_trial)",
+        "new_users": "count_if(any_current)",
+        "mrr": "sum(active_revenue_current)",
+        "previous_mrr": "sum(active_revenue_previous)",
+        "churned_revenue": "sum(churned_revenue_current)",
+        "active_revenue_before": "sum(active_revenue_before)",
+        "churned_current_users": "count_if(churned_current)",
+        "churned_previous_users": "count_if(churned_previous)",
+        "active_current_users": "count_if(active_current)",
+        "active_previous_users": "count_if(active_previous)",
+        "revenue_current_total": "sum(revenue_current)",
+        "revenue_previous_total": "sum(revenue_previous)",
+        "active_before_users": "count_if(active_before)",
+        "pc_current_revenue": _msum("revenue_current", "active_previous"),
+        "pc_retained_revenue": _msum("revenue_current", both),
+        "pc_churned_revenue": _msum("churned_revenue_current", "active_previous"),
+        "both_month_users": f"count_if({both})",
+        "upgraded_users": f"count_if({both} AND first_current_revenue > first_previous_revenue)",
+        "downgraded_users": f"count_if({both} AND first_current_revenue < first_previous_revenue)",
+        "reactivated_users": "count_if(has_churned AND has_active)",
+        "converted_trial_users": "count_if(has_trial AND has_active)",
+        "multi_row_users": "count_if(n_rows >= 2)",
+        "lifetime_months_sum": "sum(CASE WHEN n_rows >= 2 THEN datediff(last_date, first_date) / 30.0 END)",
     }
-    return rollup.groupBy(*by).agg(*[c.alias(n) for n, c in aggs.items()])
+    return rollup.groupBy(*by).agg(*_exprs(aggs))
 
 
 def row_totals(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Row-level sums straight per group, for metrics that need no customer key."""
-    return ledger.groupBy(*by).agg(*[c.alias(n) for n, c in _row_measures().items()])
+    return ledger.groupBy(*by).agg(*_exprs(_row_measures()))
 
 
 def downgrade_revenue(ledger: DataFrame, clock: Clock, by: Sequence[str] = BY) -> DataFrame:
@@ -164,95 +178,109 @@ def downgrade_revenue(ledger: DataFrame, clock: Clock, by: Sequence[str] = BY) -
     come from the same recent rows, so the customer rollup is not read again.
     """
     recent = with_periods(clock.recent(ledger), by, clock)
-    paid_before = recent.filter(is_active() & F.col("prev"))
-    pr = broadcast_if(paid_before.groupBy(*by).agg(money_sum(revenue_or_zero()).alias("_pr")), clock.groups)
+    paid_before = recent.filter(F.expr(f"{ACT} AND prev"))
+    pr = broadcast_if(paid_before.groupBy(*by).agg(F.expr(f"{_msum(REV)} AS _pr")), clock.groups)
     pc = paid_before.select(*by, "user_id").distinct()
     rows = (recent.filter(F.col("cur")).select(*by, "user_id", "revenue")
                   .join(pc, [*by, "user_id"], "left_semi")
                   .join(pr, list(by))
                   .filter(F.col("revenue") < F.col("_pr")))
-    return rows.groupBy(*by).agg(money_sum("revenue").alias("downgrade_revenue"))
-
-
-def _metric_formulas(s: dict[str, Column]) -> dict[str, Column]:
-    """Registry formulas over tenant totals (a dict of columns by name)."""
-    d = as_double
-    mrr, pr = d(s["mrr"]), d(s["previous_mrr"])
-    active = s["active_users"]
-    arpu = guarded_ratio(s["active_revenue_all"], active)
-    sub_len = guarded_ratio(s["lifetime_months_sum"], s["multi_row_users"], 3.0)
-    mean_active = guarded_ratio(s["active_revenue_all"], s["active_rows_with_revenue"])
-    ltv = mean_active * sub_len
-    cac = F.lit(3.0) * arpu
-    expansion = F.greatest(F.lit(0.0), d(s["pc_retained_revenue"]) - pr)
-    churn_rate = guarded_pct(s["churned_current_users"], s["active_before_users"])
-    revenue_churn = guarded_pct(s["churned_revenue"], s["active_revenue_before"])
-    aov = guarded_ratio(s["positive_revenue"], s["positive_rows"])
-    loyalty = guarded_pct(s["multi_row_users"], s["total_users"])
-    dau = F.floor(F.lit(0.3) * active)
-    fraud = guarded_pct(s["fraud_rows"], s["n_rows"])
-    failure = guarded_pct(s["failed_rows"], s["n_rows"])
-    inv_mean = guarded_ratio(s["avg_inventory_sum"], s["avg_inventory_n"], None)
-    staff_mean = guarded_ratio(s["staff_count_sum"], s["staff_count_n"], None)
-    out = {
-        "revenue": d(s["revenue"]),
-        "mrr": mrr,
-        "arr": F.lit(12.0) * mrr,
-        "nrr": guarded_pct(s["pc_current_revenue"], pr, 100.0),
-        "grr": guarded_pct(pr - d(s["downgrade_revenue"]) - d(s["pc_churned_revenue"]), pr, 100.0)
-        if "downgrade_revenue" in s else None,
-        "ltv": ltv,
-        "cac": cac,
-        "ltv_cac_ratio": guarded_ratio(ltv, cac),
-        "payback_period": guarded_ratio(cac, arpu),
-        "expansion_revenue": expansion,
-        "downgrade_revenue": d(s["downgrade_revenue"]) if "downgrade_revenue" in s else None,
-        "churned_revenue": d(s["churned_revenue"]),
-        "average_revenue_per_user": arpu,
-        "average_revenue_per_paying_user": arpu,
-        "monthly_growth_rate": guarded_pct(mrr - pr, pr),
-        "customer_churn_rate": churn_rate,
-        "revenue_churn_rate": revenue_churn,
-        "net_churn_rate": F.when(pr > 0, revenue_churn - F.lit(100.0) * expansion / pr)
-                           .otherwise(F.lit(0.0)),
-        "retention_rate": F.lit(100.0) - churn_rate,
-        "downgrade_rate": guarded_pct(s["downgraded_users"], s["both_month_users"]),
-        "upgrade_rate": guarded_pct(s["upgraded_users"], s["both_month_users"]),
-        "reactivation_rate": guarded_pct(s["reactivated_users"], s["churned_users"]),
-        "active_users": d(active),
-        "churned_users": d(s["churned_users"]),
-        "trial_users": d(s["trial_users"]),
-        "new_users": d(s["new_users"]),
-        "daily_active_users": d(dau),
-        "weekly_active_users": d(F.floor(F.lit(0.6) * active)),
-        "monthly_active_users": d(active),
-        "stickiness_ratio": guarded_pct(dau, active),
-        "trial_conversion_rate": guarded_pct(s["converted_trial_users"], s["trial_users"]),
-        "average_order_value": aov,
-        "conversion_rate": guarded_pct(s["positive_rows"], s["visitors"]),
-        "cart_abandonment_rate": guarded_pct(d(s["carts_started"]) - d(s["carts_completed"]),
-                                             s["carts_started"]),
-        "return_rate": guarded_pct(s["returns"], s["n_rows"]),
-        "customer_lifetime_value": ltv,
-        "repurchase_rate": loyalty,
-        "transaction_volume": d(s["revenue"]),
-        "average_transaction_value": aov,
-        "fraud_rate": fraud,
-        "net_interest_margin": guarded_pct(d(s["interest_income"]) - d(s["interest_expense"]),
-                                           s["interest_income"]),
-        "transaction_success_rate": F.lit(100.0) - fraud,
-        "average_subscription_length": sub_len,
-        "payment_failure_rate": failure,
-        "dunning_success_rate": F.lit(100.0) - failure,
-        "inventory_turnover": F.when(inv_mean > 0, d(s["cogs"]) / inv_mean).otherwise(F.lit(0.0)),
-        "staff_efficiency": F.when(staff_mean > 0, d(s["revenue"]) / staff_mean)
-                             .otherwise(F.lit(0.0)),
-        "footfall": d(s["visitors"]),
-        "average_check": aov,
-        "loyalty_rate": loyalty,
-        "support_ticket_volume": d(s["ticket_rows"]),
-    }
-    return {k: v for k, v in out.items() if v is not None}
+    return rows.groupBy(*by).agg(F.expr(f"{_msum('revenue')} AS downgrade_revenue"))
+
+
+# Intermediate quantities several metrics share, over tenant totals.
+_HELPERS = {
+    "_mrr": "CAST(mrr AS DOUBLE)",
+    "_pr": "CAST(previous_mrr AS DOUBLE)",
+    "_arpu": _ratio("active_revenue_all", "active_users"),
+    "_sub_len": _ratio("lifetime_months_sum", "multi_row_users", "3D"),
+    "_mean_active": _ratio("active_revenue_all", "active_rows_with_revenue"),
+    "_churn_rate": _pct("churned_current_users", "active_before_users"),
+    "_revenue_churn": _pct("churned_revenue", "active_revenue_before"),
+    "_aov": _ratio("positive_revenue", "positive_rows"),
+    "_loyalty": _pct("multi_row_users", "total_users"),
+    "_dau": "floor(0.3D * active_users)",
+    "_fraud": _pct("fraud_rows", "n_rows"),
+    "_failure": _pct("failed_rows", "n_rows"),
+    "_inv_mean": _ratio("avg_inventory_sum", "avg_inventory_n", "CAST(NULL AS DOUBLE)"),
+    "_staff_mean": _ratio("staff_count_sum", "staff_count_n", "CAST(NULL AS DOUBLE)"),
+}
+_HELPERS_2 = {
+    "_ltv": "_mean_active * _sub_len",
+    "_cac": "3D * _arpu",
+    "_expansion": "greatest(0D, CAST(pc_retained_revenue AS DOUBLE) - _pr)",
+}
+
+# Registry formulas over tenant totals and the helpers above.
+_FORMULAS = {
+    "revenue": "CAST(revenue AS DOUBLE)",
+    "mrr": "_mrr",
+    "arr": "12D * _mrr",
+    "nrr": _pct("pc_current_revenue", "_pr", "100D"),
+    "grr": _pct("_pr - CAST(downgrade_revenue AS DOUBLE) - CAST(pc_churned_revenue AS DOUBLE)", "_pr", "100D"),
+    "ltv": "_ltv",
+    "cac": "_cac",
+    "ltv_cac_ratio": _ratio("_ltv", "_cac"),
+    "payback_period": _ratio("_cac", "_arpu"),
+    "expansion_revenue": "_expansion",
+    "downgrade_revenue": "CAST(downgrade_revenue AS DOUBLE)",
+    "churned_revenue": "CAST(churned_revenue AS DOUBLE)",
+    "average_revenue_per_user": "_arpu",
+    "average_revenue_per_paying_user": "_arpu",
+    "monthly_growth_rate": _pct("_mrr - _pr", "_pr"),
+    "customer_churn_rate": "_churn_rate",
+    "revenue_churn_rate": "_revenue_churn",
+    "net_churn_rate": "CASE WHEN _pr > 0 THEN _revenue_churn - 100D * _expansion / _pr ELSE 0D END",
+    "retention_rate": "100D - _churn_rate",
+    "downgrade_rate": _pct("downgraded_users", "both_month_users"),
+    "upgrade_rate": _pct("upgraded_users", "both_month_users"),
+    "reactivation_rate": _pct("reactivated_users", "churned_users"),
+    "active_users": "CAST(active_users AS DOUBLE)",
+    "churned_users": "CAST(churned_users AS DOUBLE)",
+    "trial_users": "CAST(trial_users AS DOUBLE)",
+    "new_users": "CAST(new_users AS DOUBLE)",
+    "daily_active_users": "CAST(_dau AS DOUBLE)",
+    "weekly_active_users": "CAST(floor(0.6D * active_users) AS DOUBLE)",
+    "monthly_active_users": "CAST(active_users AS DOUBLE)",
+    "stickiness_ratio": _pct("_dau", "active_users"),
+    "trial_conversion_rate": _pct("converted_trial_users", "trial_users"),
+    "average_order_value": "_aov",
+    "conversion_rate": _pct("positive_rows", "visitors"),
+    "cart_abandonment_rate": _pct("CAST(carts_started AS DOUBLE) - CAST(carts_completed AS DOUBLE)",
+                                  "carts_started"),
+    "return_rate": _pct("returns", "n_rows"),
+    "customer_lifetime_value": "_ltv",
+    "repurchase_rate": "_loyalty",
+    "transaction_volume": "CAST(revenue AS DOUBLE)",
+    "average_transaction_value": "_aov",
+    "fraud_rate": "_fraud",
+    "net_interest_margin": _pct("CAST(interest_income AS DOUBLE) - CAST(interest_expense AS DOUBLE)",
+                                "interest_income"),
+    "transaction_success_rate": "100D - _fraud",
+    "average_subscription_length": "_sub_len",
+    "payment_failure_rate": "_failure",
+    "dunning_success_rate": "100D - _failure",
+    "inventory_turnover": "CASE WHEN _inv_mean > 0 THEN CAST(cogs AS DOUBLE) / _inv_mean ELSE 0D END",
+    "staff_efficiency": "CASE WHEN _staff_mean > 0 THEN CAST(revenue AS DOUBLE) / _staff_mean ELSE 0D END",
+    "footfall": "CAST(visitors AS DOUBLE)",
+    "average_check": "_aov",
+    "loyalty_rate": "_loyalty",
+    "support_ticket_volume": "CAST(ticket_rows AS DOUBLE)",
+}
+
+
+def with_metric_columns(summary: DataFrame) -> DataFrame:
+    """Tenant totals plus one column per data-driven registry metric (and the
+    shared helper columns). Without a ``downgrade_revenue`` column the two
+    metrics that need it are left out."""
+    formulas = dict(_FORMULAS)
+    if "downgrade_revenue" not in summary.columns:
+        formulas.pop("grr")
+        formulas.pop("downgrade_revenue")
+    step1 = summary.selectExpr("*", *[f"{sql} AS {n}" for n, sql in _HELPERS.items()])
+    step2 = step1.selectExpr("*", *[f"{sql} AS {n}" for n, sql in _HELPERS_2.items()])
+    kept = [c for c in step2.columns if c not in formulas]
+    return step2.selectExpr(*kept, *[f"{sql} AS {n}" for n, sql in formulas.items()])
 
 
 # Optional ledger columns behind each metric: with no value in a tenant's rows
@@ -272,27 +300,33 @@ _INPUT_PRESENCE = {
 }
 
 
-def tenant_metrics(ledger: DataFrame, by: Sequence[str] = BY, with_downgrade: bool = True,
-                   anchors: "DataFrame | Clock | None" = None) -> DataFrame:
-    """Wide table: one row per group with every data-driven registry metric.
-
-    Unused columns are pruned by the optimizer, so callers select what they need.
-    """
+def _summary(ledger: DataFrame, by: Sequence[str], anchors: "DataFrame | Clock | None",
+             with_downgrade: bool) -> DataFrame:
     rows = ledger_rows(ledger)
     clock = anchors if isinstance(anchors, Clock) else Clock(rows, by, anchors)
-    lp = with_periods(rows, by, clock)
-    rollup = customer_rollup(lp, by)
-    summary = tenant_summary(rollup, by)
+    summary = tenant_summary(customer_rollup(with_periods(rows, by, clock), by), by)
     if with_downgrade:
         dg = downgrade_revenue(rows, clock, by)
         summary = (summary.join(dg, list(by), "left")
                           .withColumn("downgrade_revenue",
                                       F.coalesce("downgrade_revenue", F.lit(0).cast("decimal(28,2)"))))
-    cols = {c: F.col(c) for c in summary.columns}
-    formulas = _metric_formulas(cols)
-    presence = [F.col(c).alias(c) for c in set(_INPUT_PRESENCE.values())]
-    return summary.select(*by, "as_of_date", "current_month_start", "previous_month_start",
-                          *[v.alias(k) for k, v in formulas.items()], *presence)
+    return summary
+
+
+def tenant_metrics(ledger: DataFrame, by: Sequence[str] = BY, with_downgrade: bool = True,
+                   anchors: "DataFrame | Clock | None" = None) -> DataFrame:
+    """Wide table: one row per group with every data-driven registry metric.
+
+    Unused columns are pruned by the optimizer, so callers select what they need.
+    """
+    wide = with_metric_columns(_summary(ledger, by, anchors, with_downgrade))
+    metrics = [n for n in _FORMULAS if n in wide.columns]
+    presence = sorted(set(_INPUT_PRESENCE.values()))
+    return wide.select(*by, *ANCHOR_COLUMNS, *metrics, *presence)
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
@@ -309,43 +343,43 @@ def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
     entries = []
     for pos, mid in enumerate(METRIC_IDS, start=1):
         if mid in PLACEHOLDER_VALUES:
-            value = F.lit(PLACEHOLDER_VALUES[mid] if reference_constants else None).cast("double")
-            basis = F.lit("constant" if reference_constants else "unavailable")
+            value = f"CAST({PLACEHOLDER_VALUES[mid]!r} AS DOUBLE)" if reference_constants else "CAST(NULL AS DOUBLE)"
+            basis = "'constant'" if reference_constants else "'unavailable'"
         else:
-            value = F.col(mid)
-            basis = F.lit("proxy" if mid in PROXY_METRICS else "measured")
+            value = mid
+            basis = "'proxy'" if mid in PROXY_METRICS else "'measured'"
             if mid in _INPUT_PRESENCE:
-                basis = F.when(F.col(_INPUT_PRESENCE[mid]) > 0, basis).otherwise(F.lit("unavailable"))
-        entries.append(F.struct(F.lit(pos).alias("position"), F.lit(mid).alias("metric_id"),
-                                value.alias("value"), basis.alias("basis")))
-    return (wide.select(*by, F.inline(F.array(*entries))))
+                basis = f"CASE WHEN {_INPUT_PRESENCE[mid]} > 0 THEN {basis} ELSE 'unavailable' END"
+        entries.append(f"named_struct('position', {pos}, 'metric_id', {_sql_text(mid)}, "
+                       f"'value', {value}, 'basis', {basis})")
+    return wide.selectExpr(*by, f"inline(array({', '.join(entries)}))")
 
 
 # Dashboard delta keys in display order. The first five compare real months;
 # the rest pair the current value with a fixed rule for the previous one.
 DELTA_KEYS = ("mrr", "revenue", "active_users", "churned_users", "arpu", "customer_churn_rate",
               "nrr", "ltv", "cac", "payback_period", "average_order_value", "conversion_rate")
-PROXY_PREVIOUS = {"nrr": None, "ltv": 0.9, "cac": 1.1, "payback_period": 1.2,
-                  "average_order_value": 0.95, "conversion_rate": 0.9}
+_MONTHLY_PAIRS = {
+    "mrr": ("CAST(mrr AS DOUBLE)", "CAST(previous_mrr AS DOUBLE)"),
+    "revenue": ("CAST(revenue_current_total AS DOUBLE)", "CAST(revenue_previous_total AS DOUBLE)"),
+    "active_users": ("CAST(active_current_users AS DOUBLE)", "CAST(active_previous_users AS DOUBLE)"),
+    "churned_users": ("CAST(churned_current_users AS DOUBLE)", "CAST(churned_previous_users AS DOUBLE)"),
+    "arpu": (_ratio("mrr", "active_current_users"), _ratio("previous_mrr", "active_previous_users")),
+}
+_PROXY_PREVIOUS = {"customer_churn_rate": "{c}", "nrr": "100D", "ltv": "{c} * 0.9D", "cac": "{c} * 1.1D",
+                   "payback_period": "{c} * 1.2D", "average_order_value": "{c} * 0.95D",
+                   "conversion_rate": "{c} * 0.9D"}
 
 
-def delta_pct(current: Column, previous: Column) -> Column:
-    """Percent change; 100 when there was nothing before and something now."""
-    return (F.when(previous > 0, F.lit(100.0) * (current - previous) / previous)
-             .when(current > 0, F.lit(100.0)).otherwise(F.lit(0.0)))
+def delta_pct(current: str, previous: str) -> str:
+    """Percent change (SQL text); 100 when there was nothing before and something now."""
+    c, p = f"({current})", f"({previous})"
+    return f"CASE WHEN {p} > 0 THEN 100D * ({c} - {p}) / {p} WHEN {c} > 0 THEN 100D ELSE 0D END"
 
 
-def _monthly_pairs(s: dict[str, Column]) -> dict[str, tuple[Column, Column]]:
-    d = as_double
-    mrr_c, mrr_p = d(s["mrr"]), d(s["previous_mrr"])
-    return {
-        "mrr": (mrr_c, mrr_p),
-        "revenue": (d(s["revenue_current_total"]), d(s["revenue_previous_total"])),
-        "active_users": (d(s["active_current_users"]), d(s["active_previous_users"])),
-        "churned_users": (d(s["churned_current_users"]), d(s["churned_previous_users"])),
-        "arpu": (guarded_ratio(mrr_c, s["active_current_users"]),
-                 guarded_ratio(mrr_p, s["active_previous_users"])),
-    }
+def _delta_entry(key: str, current: str, previous: str, basis: str) -> str:
+    return (f"named_struct('metric_id', '{key}', 'current', {current}, 'previous', {previous}, "
+            f"'delta_pct', {delta_pct(current, previous)}, 'basis', '{basis}')")
 
 
 def period_deltas(ledger: DataFrame, by: Sequence[str] = BY,
@@ -355,26 +389,10 @@ def period_deltas(ledger: DataFrame, by: Sequence[str] = BY,
     Five keys compare the current month with the previous one; the other seven
     pair the current value with an invented previous value (basis ``proxy``).
     """
-    lp = with_periods(ledger_rows(ledger), by, anchors)
-    summary = tenant_summary(customer_rollup(lp, by), by)
-    s = {c: F.col(c) for c in summary.columns}
-    pairs = _monthly_pairs(s)
-    f = _metric_formulas(s)
-    for key in DELTA_KEYS[5:]:
-        cur = f[key]
-        if key == "customer_churn_rate":
-            prev = cur
-        elif PROXY_PREVIOUS[key] is None:
-            prev = F.lit(100.0)
-        else:
-            prev = cur * F.lit(PROXY_PREVIOUS[key])
-        pairs[key] = (cur, prev)
-    entries = [F.struct(F.lit(k).alias("metric_id"), pairs[k][0].alias("current"),
-                        pairs[k][1].alias("previous"),
-                        delta_pct(pairs[k][0], pairs[k][1]).alias("delta_pct"),
-                        F.lit("measured" if i < 5 else "proxy").alias("basis"))
-               for i, k in enumerate(DELTA_KEYS)]
-    return summary.select(*by, F.inline(F.array(*entries)))
+    wide = with_metric_columns(_summary(ledger, by, anchors, with_downgrade=False))
+    entries = [_delta_entry(k, *_MONTHLY_PAIRS[k], "measured") for k in DELTA_KEYS[:5]]
+    entries += [_delta_entry(k, k, _PROXY_PREVIOUS[k].format(c=k), "proxy") for k in DELTA_KEYS[5:]]
+    return wide.selectExpr(*by, f"inline(array({', '.join(entries)}))")
 
 
 def measured_period_deltas(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -391,12 +409,10 @@ def measured_period_deltas(ledger: DataFrame, by: Sequence[str] = BY) -> DataFra
         *by, F.date_sub(F.trunc("_t", "MM"), 1).alias("as_of_date")))
     wide = tenant_metrics(rows, by, anchors=earlier)
     keys = DELTA_KEYS[5:]
-    then = wide.select(*by, F.inline(F.array(*[
-        F.struct(F.lit(k).alias("metric_id"), F.col(k).cast("double").alias("_then"))
-        for k in keys])))
+    then = wide.selectExpr(*by, "inline(array(" + ", ".join(
+        f"named_struct('metric_id', '{k}', '_then', CAST({k} AS DOUBLE))" for k in keys) + "))")
     joined = base.join(then, [*by, "metric_id"], "left")
-    previous = F.when(F.col("metric_id").isin(*keys), F.coalesce("_then", F.lit(0.0))) \
-                .otherwise(F.col("previous"))
-    return joined.select(*by, "metric_id", "current", previous.alias("previous"),
-                         delta_pct(F.col("current"), previous).alias("delta_pct"),
-                         F.lit("measured").alias("basis"))
+    in_keys = "metric_id IN (" + ", ".join(f"'{k}'" for k in keys) + ")"
+    previous = f"CASE WHEN {in_keys} THEN coalesce(_then, 0D) ELSE previous END"
+    return joined.selectExpr(*by, "metric_id", "current", f"{previous} AS previous",
+                             f"{delta_pct('current', previous)} AS delta_pct", "'measured' AS basis")

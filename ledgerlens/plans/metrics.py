@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import as_double, guarded_pct, guarded_ratio
+from ledgerlens.functions.columns import as_double, guarded_pct, guarded_ratio, money_sum
 from ledgerlens.functions.registry import PLACEHOLDER_VALUES
 from ledgerlens.operators import metrics as m
 from ledgerlens.operators.ledger import is_active, ledger_rows, revenue_or_zero, with_periods
@@ -50,29 +50,20 @@ def _wide(spark: SparkSession, root: str, downgrade: bool = False) -> DataFrame:
     return m.tenant_metrics(_payments(spark, root), with_downgrade=downgrade)
 
 
-def _summary(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    lp = with_periods(ledger_rows(_payments(spark, root)))
-    s = m.tenant_summary(m.customer_rollup(lp))
-    return s, m._metric_formulas({c: F.col(c) for c in s.columns})
-
-
 def segment_mrr_growth_churn(spark: SparkSession, root: str) -> DataFrame:
     """Current MRR, growth over last month and customer churn rate per tenant."""
-    s, f = _summary(spark, root)
-    return s.select("tenant_id", "as_of_date", f["mrr"].alias("mrr"),
-                    as_double("previous_mrr").alias("previous_mrr"),
-                    f["monthly_growth_rate"].alias("monthly_growth_rate"),
-                    f["customer_churn_rate"].alias("customer_churn_rate"))
+    lp = with_periods(ledger_rows(_payments(spark, root)))
+    w = m.with_metric_columns(m.tenant_summary(m.customer_rollup(lp)))
+    return w.selectExpr("tenant_id", "as_of_date", "mrr", "CAST(previous_mrr AS DOUBLE) AS previous_mrr",
+                        "monthly_growth_rate", "customer_churn_rate")
 
 
 def revenue_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, MRR, ARR, previous MRR, churned revenue, ARPU and MRR growth per tenant."""
-    s, f = _summary(spark, root)
-    return s.select("tenant_id", f["revenue"].alias("revenue"), f["mrr"].alias("mrr"),
-                    f["arr"].alias("arr"), as_double("previous_mrr").alias("previous_mrr"),
-                    f["churned_revenue"].alias("churned_revenue"),
-                    f["average_revenue_per_user"].alias("average_revenue_per_user"),
-                    f["monthly_growth_rate"].alias("monthly_growth_rate"))
+    lp = with_periods(ledger_rows(_payments(spark, root)))
+    w = m.with_metric_columns(m.tenant_summary(m.customer_rollup(lp)))
+    return w.selectExpr("tenant_id", "revenue", "mrr", "arr", "CAST(previous_mrr AS DOUBLE) AS previous_mrr",
+                        "churned_revenue", "average_revenue_per_user", "monthly_growth_rate")
 
 
 def net_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +105,7 @@ def lifetime_value_metrics(spark: SparkSession, root: str) -> DataFrame:
     users = ledger.groupBy("tenant_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("d0"), F.max("date").alias("d1"),
         F.bool_or(is_active()).alias("act"),
-        m.money_sum(revenue_or_zero(), is_active()).alias("act_rev"),
+        money_sum(revenue_or_zero(), is_active()).alias("act_rev"),
         F.count_if(is_active() & F.col("revenue").isNotNull()).alias("act_rows"))
     s = users.groupBy("tenant_id").agg(
         F.count_if(F.col("n") >= 2).alias("multi"),
@@ -134,7 +125,7 @@ def commerce_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Average order value, conversion, cart abandonment, returns and loyalty per tenant."""
     ledger = ledger_rows(_payments(spark, root))
     per_user = ledger.groupBy("tenant_id", "user_id").agg(
-        *[c.alias(n) for n, c in m._row_measures().items()
+        *[F.expr(f"{sql} AS {n}") for n, sql in m._row_measures().items()
           if n in ("n_rows", "positive_rows", "positive_revenue", "visitors", "returns",
                    "carts_started", "carts_completed")])
     s = per_user.groupBy("tenant_id").agg(
