@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -85,7 +85,9 @@ def churn_propensity(ledger: DataFrame, split: dt.date = dt.date(2024, 7, 1),
     test = examples.filter(F.col("month_start") >= F.lit(split))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)])
+        # Trees are grown together, one distributed pass per depth level.
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50, maxDepth=6,
+                               seed=seed)])
     model = pipeline.fit(train)
     scored = model.transform(test)
     return scored.select(*by, "user_id", "month_start",
