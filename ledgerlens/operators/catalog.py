@@ -42,6 +42,12 @@ def tenant_metric_selection(accounts: DataFrame) -> DataFrame:
     return known.select("tenant_id", F.explode(F.array_distinct(chosen)).alias("metric_id"))
 
 
+def select_metrics(values: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Keep each tenant's metric rows that its dashboard shows (its vertical
+    and selection allow); the selection is a small per-tenant table."""
+    return values.join(tenant_metric_selection(accounts), ["tenant_id", "metric_id"], "left_semi")
+
+
 def _fmt(value: Column, digits: int) -> Column:
     """Fixed-point text with round-half-even, matching the dashboard's formatting."""
     return F.format_string(f"%.{digits}f", F.bround(value, digits))

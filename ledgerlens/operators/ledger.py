@@ -29,6 +29,13 @@ def period_anchors(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return anchors_from_as_of(ledger.groupBy(*by).agg(F.max("date").alias("as_of_date")))
 
 
+def fixed_anchors(ledger: DataFrame, as_of, by: Sequence[str] = BY) -> DataFrame:
+    """Anchors with the same clock ``as_of`` (a date) for every group: rows
+    dated later are dropped by ``with_periods``."""
+    return anchors_from_as_of(ledger.select(*by).distinct()
+                              .withColumn("as_of_date", F.lit(as_of).cast("date")))
+
+
 def anchors_from_as_of(as_of: DataFrame) -> DataFrame:
     cs = F.trunc("as_of_date", "MM")
     return as_of.withColumn("current_month_start", cs).withColumn(

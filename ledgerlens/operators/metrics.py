@@ -331,17 +331,26 @@ def _sql_text(value: str) -> str:
 
 def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
                            reference_constants: bool = True,
-                           anchors: "DataFrame | Clock | None" = None) -> DataFrame:
+                           anchors: "DataFrame | Clock | None" = None,
+                           metrics: Sequence[str] | None = None) -> DataFrame:
     """All 67 registry metrics in long form ``(position, metric_id, value, basis)``.
 
     ``basis`` is ``measured`` for values computed from the ledger, ``proxy`` for
     fixed rules over other metrics, ``constant`` for the sixteen placeholder
     numbers (or ``unavailable`` with a null value when ``reference_constants``
     is false) and ``unavailable`` where the metric's input column is empty.
+    ``metrics`` keeps only those ids; the aggregates nothing needs are pruned.
     """
-    wide = tenant_metrics(ledger, by, anchors=anchors)
+    wanted = set(METRIC_IDS if metrics is None else metrics)
+    unknown = wanted - set(METRIC_IDS)
+    if unknown:
+        raise ValueError(f"unknown metric id(s): {', '.join(sorted(unknown))}")
+    wide = tenant_metrics(ledger, by, anchors=anchors,
+                          with_downgrade=bool(wanted & {"grr", "downgrade_revenue"}))
     entries = []
     for pos, mid in enumerate(METRIC_IDS, start=1):
+        if mid not in wanted:
+            continue
         if mid in PLACEHOLDER_VALUES:
             value = f"CAST({PLACEHOLDER_VALUES[mid]!r} AS DOUBLE)" if reference_constants else "CAST(NULL AS DOUBLE)"
             basis = "'constant'" if reference_constants else "'unavailable'"

@@ -107,3 +107,52 @@ def read_inbox(raw_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     not_csv = raw_files.filter(~is_csv).select("file_id", F.lit("not a .csv file").alias("reason"))
     rejected = not_csv.unionByName(rejected_header)
     return rows, rejected, quarantined
+
+
+def files_as_inbox(files: DataFrame) -> DataFrame:
+    """Rows of whole files (``path``, ``body``) shaped like the inbox table: a
+    stable ``file_id`` from the path and the tenant from a ``tenant_id=<t>/`` folder."""
+    return files.select(F.xxhash64("path").alias("file_id"),
+                        F.regexp_extract("path", r"tenant_id=([^/]+)/", 1).alias("tenant_id"),
+                        "path", "body")
+
+
+def read_ledger_csv(spark, path: str) -> DataFrame:
+    """Ledger rows of every ``.csv`` file under ``path`` (each file with its own
+    header). Lines lacking a customer id or date are left out."""
+    files = (spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+                  .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    rows, _, _ = read_inbox(files_as_inbox(files))
+    return rows
+
+
+def conform_ledger(df: DataFrame, strict: bool = False,
+                   date_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Conform a table of text columns to the ledger types.
+
+    Fails naming every missing required column. No-value tokens become null;
+    ids and counts must be integers, revenue a decimal number, dates ISO (a
+    trailing time is dropped) or one of ``date_formats``. Rows lacking a
+    customer id or date are dropped, or make the call fail when ``strict``.
+    """
+    missing = [c for c in REQUIRED if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required column(s): {', '.join(missing)}")
+
+    def text(name: str) -> Column:
+        raw = F.col(name).cast("string")
+        return F.when(~raw.isin(*NULL_TOKENS), raw)
+
+    def date(name: str) -> Column:
+        value = text(name)
+        return F.coalesce(_iso_date(value), *[F.try_to_date(value, f) for f in date_formats]) \
+            if date_formats else _iso_date(value)
+
+    typed = {"user_id": _integer(text("user_id")), "date": date("date"), "revenue": _decimal(text("revenue")),
+             "last_activity_date": date("last_activity_date") if "last_activity_date" in df.columns else None,
+             "visitors": _integer(text("visitors")) if "visitors" in df.columns else None}
+    out = df.select(*[(typed[c] if typed.get(c) is not None else F.col(c)).alias(c) for c in df.columns])
+    bad = F.col("user_id").isNull() | F.col("date").isNull()
+    if strict and out.filter(bad).limit(1).count():
+        raise ValueError("rows without a customer id or date")
+    return out.filter(~bad)
