@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.broadcast import broadcast_if, small_side
+from ledgerlens.plans.broadcast import fetch_bounded, small_side
 
 BY = ("tenant_id",)
 STATUSES = ("active", "churned", "trial")
@@ -45,18 +45,24 @@ def anchors_from_as_of(as_of: DataFrame) -> DataFrame:
 class Clock:
     """The reporting clocks of all groups, materialised once.
 
-    ``table`` is the anchor table (broadcast when small), ``groups`` its row
-    count, and ``earliest_previous`` the earliest previous-month start over all
-    groups: a literal lower bound on the dates any current or previous-month
-    question needs, which the Parquet scan uses to skip older row groups.
+    ``table`` is the anchor table (a broadcast local relation when small),
+    ``groups`` its row count (None when above the broadcast bound), and
+    ``earliest_previous`` the earliest previous-month start over all groups: a
+    literal lower bound on the dates any current or previous-month question
+    needs, which the Parquet scan uses to skip older row groups.
     """
 
     def __init__(self, ledger: DataFrame, by: Sequence[str] = BY, anchors: DataFrame | None = None):
-        anchors = (period_anchors(ledger, by) if anchors is None else anchors).cache()
-        # One job gives both the size check and the literal date bound.
-        stats = anchors.agg(F.count(F.lit(1)).alias("n"), F.min("previous_month_start").alias("lo")).first()
-        self.groups, self.earliest_previous = stats["n"], stats["lo"]
-        self.table = broadcast_if(anchors, self.groups)
+        anchors = period_anchors(ledger, by) if anchors is None else anchors
+        pdf = fetch_bounded(anchors)
+        if pdf is not None:
+            self.groups = len(pdf)
+            self.table = F.broadcast(anchors.sparkSession.createDataFrame(pdf, schema=anchors.schema))
+            self.earliest_previous = pdf["previous_month_start"].min() if len(pdf) else None
+        else:
+            self.groups = None
+            stats = anchors.agg(F.min("previous_month_start").alias("lo")).first()
+            self.table, self.earliest_previous = anchors, stats["lo"]
 
     def recent(self, ledger: DataFrame) -> DataFrame:
         """Ledger rows that can fall in some group's current or previous month."""
