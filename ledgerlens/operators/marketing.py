@@ -30,7 +30,8 @@ def lead_funnel(stages: DataFrame, by: Sequence[str] = BY,
     reduced with a partial-then-final ``min``, so no lead's rows are gathered
     into one place however many there are.
     """
-    s = clean_stages(stages).filter(F.col("stage").isin(*funnel)).select(*by, "lead_id", "stage", "ts")
+    timed = clean_stages(stages)
+    s = timed.filter(F.col("stage").isin(*funnel)).select(*by, "lead_id", "stage", "ts")
     keys = [*by, "lead_id"]
     reached = None
     for i, stage in enumerate(funnel):
@@ -40,7 +41,7 @@ def lead_funnel(stages: DataFrame, by: Sequence[str] = BY,
         reached = rows.groupBy(*keys).agg(F.min("ts").alias("_t"))
         counts = reached.groupBy(*by).agg(F.count(F.lit(1)).alias(f"_n{i}"))
         totals = counts if i == 0 else totals.join(counts, list(by), "left")
-    tenants = s.select(*by).distinct()
+    tenants = timed.select(*by).distinct()
     counts = tenants.join(totals, list(by), "left").fillna(0, [f"_n{i}" for i in range(len(funnel))])
     entries = []
     for i, stage in enumerate(funnel):

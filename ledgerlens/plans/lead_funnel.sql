@@ -4,7 +4,7 @@ t1 AS (SELECT tenant_id, lead_id, min(ts) AS t1 FROM s WHERE stage = 'lead' GROU
 t2 AS (SELECT t1.*, (SELECT min(ts) FROM s WHERE s.tenant_id = t1.tenant_id AND s.lead_id = t1.lead_id AND s.stage = 'mql' AND s.ts >= t1.t1) AS t2 FROM t1),
 t3 AS (SELECT t2.*, (SELECT min(ts) FROM s WHERE s.tenant_id = t2.tenant_id AND s.lead_id = t2.lead_id AND s.stage = 'sql' AND s.ts >= t2.t2) AS t3 FROM t2),
 t4 AS (SELECT t3.*, (SELECT min(ts) FROM s WHERE s.tenant_id = t3.tenant_id AND s.lead_id = t3.lead_id AND s.stage = 'closed_won' AND s.ts >= t3.t3) AS t4 FROM t3),
-tn AS (SELECT DISTINCT tenant_id FROM s WHERE stage IN ('lead', 'mql', 'sql', 'closed_won')),
+tn AS (SELECT DISTINCT tenant_id FROM s),
 c AS (SELECT tn.tenant_id, count(t4.t1) AS n1, count(t4.t2) AS n2, count(t4.t3) AS n3, count(t4.t4) AS n4
       FROM tn LEFT JOIN t4 USING (tenant_id) GROUP BY ALL)
 SELECT tenant_id, 'lead' AS stage, 1 AS stage_order, CAST(n1 AS BIGINT) AS reached, 100.0 AS pct_of_previous FROM c
