@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, guarded_pct, month_index, money_sum
-from ledgerlens.operators.ledger import BY, is_active, is_churned, ledger_rows, revenue_or_zero
+from ledgerlens.operators.ledger import BY, is_active, is_churned, ledger_rows, revenue_or_zero, with_periods
 
 
 def customer_months(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -159,6 +159,27 @@ def textbook_revenue_retention(ledger: DataFrame, by: Sequence[str] = BY) -> Dat
                          .alias("logo_churn_rate")))
 
 
+def churn_rate_by_plan(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Customer churn rate of the current month per group and plan.
+
+    A customer's plan is the plan of their newest ledger row that names one
+    (null when none). ``base_customers`` have an active row before the current
+    month, ``churned_customers`` a churned row in it; ``churn_rate`` is
+    ``100 * churned / base`` (0 without a base), the registry's churn rule
+    split by plan.
+    """
+    lp = with_periods(ledger_rows(ledger), by)
+    customers = lp.groupBy(*by, "user_id").agg(
+        F.coalesce(F.bool_or(is_active() & F.col("before")), F.lit(False)).alias("base"),
+        F.coalesce(F.bool_or(is_churned() & F.col("cur")), F.lit(False)).alias("churned"),
+        F.max_by("plan_type", F.when(F.col("plan_type").isNotNull(), F.col("row_id"))).alias("plan_type"))
+    s = customers.groupBy(*by, "plan_type").agg(F.count_if("base").alias("base_customers"),
+                                                F.count_if("churned").alias("churned_customers"))
+    return (s.filter((F.col("base_customers") > 0) | (F.col("churned_customers") > 0))
+             .select(*by, "plan_type", "base_customers", "churned_customers",
+                     guarded_pct(F.col("churned_customers"), F.col("base_customers")).alias("churn_rate")))
+
+
 def monthly_metric_history(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Headline metrics as they would have been reported at the end of each month.
 
