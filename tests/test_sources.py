@@ -46,3 +46,19 @@ def test_metric_selection_and_fixed_clock(spark, data_dir):
     rows = ledger_rows(payments)
     fixed = metrics.tenant_metrics(rows, anchors=fixed_anchors(rows, "2024-06-30")).select("as_of_date").distinct()
     assert [str(r[0]) for r in fixed.collect()] == ["2024-06-30"]
+
+
+def test_fixed_clock_drops_later_rows(spark, data_dir):
+    payments = read_table(spark, os.path.join(data_dir, "sf0.001"), "payments")
+    rows = ledger_rows(payments)
+    as_of = "2024-06-15"
+    fixed = {r.tenant_id: r.mrr for r in metrics.tenant_metrics(
+        rows, anchors=fixed_anchors(rows, as_of), with_downgrade=False).collect()}
+    earlier = rows.filter(F.col("date") <= as_of)
+    expected = {r.tenant_id: float(r.mrr or 0) for r in earlier.filter(
+        (F.col("status") == "active") & (F.col("date") >= "2024-06-01")).groupBy("tenant_id").agg(
+        F.sum("revenue").alias("mrr")).collect()}
+    tenants = {r.tenant_id for r in earlier.select("tenant_id").distinct().collect()}
+    assert set(fixed) == tenants
+    for t in tenants:
+        assert abs(fixed[t] - expected.get(t, 0.0)) < 1e-6, t
