@@ -18,20 +18,29 @@ SIMILARITY = 75
 #: A signature has 16 chunks of 4 minima with 16 bits each; a chunk is one 64-bit number.
 CHUNKS, LANES, BITS = 16, 4, 16
 #: Minima that may differ. With one error allowed in a chunk, 16 chunks find every
-#: pair with up to 31 of 64 different minima; 16 are expected at the least similarity.
-DISTANCE = 2 * CHUNKS - 1
-_MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 63, CHUNKS * LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Rounds in which each bucket is compared with one of its members only.
-STAR_ROUNDS = 2
+#: pair with up to 31 of 64 different minima; 16 are expected at the least similarity,
+#: and 28 is three and a half standard deviations above.
+DISTANCE = 28
+#: More minima, four bits each, tell similar pairs better from others; so many of them may differ
+#: (60 are expected at the least similarity, 84 is three and a half standard deviations above).
+MINIMA, FINE_DISTANCE = 256, 84
+_MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Rounds in which each class is compared with one other class only.
+STAR_ROUNDS = 3
+#: Bits of the filter for the documents whose full sets are wanted (16 MB, sent to every executor).
+FILTER_BITS = 27
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The chunks of one set's signature."""
+    """The chunks of one set's signature, and after them the four-bit minima, sixteen in a number."""
     least = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[start:start + 4096, None] * _MULTIPLIERS).min(axis=0), out=least)
-    bits = (mix(least) >> np.uint64(64 - BITS)).reshape(CHUNKS, LANES)
-    return (bits << (np.arange(LANES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64)
+    for start in range(0, len(shingles), 1024):
+        np.minimum(least, (shingles[start:start + 1024, None] * _MULTIPLIERS).min(axis=0), out=least)
+    least = mix(least)
+    bits = (least[:CHUNKS * LANES] >> np.uint64(64 - BITS)).reshape(CHUNKS, LANES)
+    chunks = (bits << (np.arange(LANES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64)
+    fine = (least & np.uint64(15)).reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.r_[chunks, fine.sum(axis=1, dtype=np.uint64)]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,15 +54,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = np.array(chunks, dtype=np.uint64).reshape(-1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-             pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * CHUNKS, chunks)],
-            ["doc_id", "n_shingles", "key_1", "key_2", "chunks"])
+             pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * (CHUNKS + MINIMA // 16), chunks)],
+            ["doc_id", "n_shingles", "key_1", "key_2", "signature"])
 
 
-def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
-            ["class_id", "shingles"])
+def _wanted_sets(shared):
+    """Shingle sets of the documents in the filter (and of a few others that share a bit)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch["bit"].to_numpy()
+            batch = batch.filter(pa.array((shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
+                ["class_id", "shingles"])
+    return run
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,15 +87,46 @@ def bucket_keys() -> Column:
     return F.expr(f"flatten(transform(chunks, (c, i) -> transform(array({signed}), (m, k) -> xxhash64(c & m, i, k))))")
 
 
-def distance(a: str, b: str) -> Column:
-    """Number of minima that differ between two signatures."""
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether the signatures of rows ``a`` and ``b`` are within the distances."""
     lanes = [((1 << BITS) - 1) << (BITS * k) for k in range(LANES)]
     differs = " + ".join(f"CAST(((c ^ d) & {m - (1 << 64) if m >> 63 else m}L) != 0 AS INT)" for m in lanes)
-    return F.expr(f"aggregate(zip_with({a}, {b}, (c, d) -> {differs}), 0, (s, n) -> s + n)")
+    far = f"aggregate(zip_with({a}.chunks, {b}.chunks, (c, d) -> {differs}), 0, (s, n) -> s + n)"
+    any_bit = " | ".join(["x", *(f"shiftrightunsigned(x, {k})" for k in (1, 2, 3))])
+    fine = (f"aggregate(zip_with({a}.fine, {b}.fine, (c, d) -> c ^ d), 0, "
+            f"(s, x) -> s + bit_count(({any_bit}) & {0x1111111111111111}L))")
+    return F.expr(f"{far} <= {DISTANCE} AND {fine} <= {FINE_DISTANCE}")
+
+
+def first_bucket(a: str, b: str) -> str:
+    """SQL for the number of the first bucket that two signatures share, so that a pair counts in one bucket only."""
+    lane = (1 << BITS) - 1
+    equal = " ".join(f"WHEN ((c ^ d) & {m - (1 << 64) if m >> 63 else m}L) = 0 THEN {k}" for k, m in enumerate(
+        ~(lane << (BITS * k)) & ((1 << 64) - 1) for k in range(LANES)))
+    return (f"array_min(filter(zip_with(zip_with({a}, {b}, (c, d) -> CASE {equal} END), sequence(0, {CHUNKS - 1}), "
+            f"(k, i) -> k + {LANES} * i), p -> p IS NOT NULL))")
+
+
+def wanted_filter(ids: DataFrame) -> np.ndarray:
+    """Bits of the hashed ``id`` values."""
+    pages = ids.select((bit_of("id") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    for page, content in pages:
+        bits[(page - 1) * 4096:page * 4096] = np.frombuffer(content, dtype=np.uint8)
+    return bits
+
+
+def bit_of(name: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS)
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
+    pairs = pairs.checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(wanted_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    sets = docs.select("doc_id", "text", bit_of("doc_id").alias("bit")).mapInArrow(
+        _wanted_sets(shared), "class_id long, shingles binary").dropDuplicates(["class_id"])
     first = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("shingles_a"))
     second = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("shingles_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
@@ -92,9 +137,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Connected groups of documents that share three quarters of their five-word shingles.
 
     Documents with equal shingle sets form a class, which takes part once. Classes
-    meet in buckets of equal signature chunks, one error allowed. Buckets are first
-    compared with one member each (a number of pairs linear in the bucket), which
-    joins groups of copies. Then every pair of a bucket that is still in different
+    meet in buckets of equal signature chunks, one error allowed. In the first rounds
+    each class is compared with one other class of its buckets, which joins groups of
+    near copies with few comparisons. Then every pair of a bucket that is still in different
     groups and within the signature distance is confirmed on the full sets, so no
     link that could join two groups is left out.
 
@@ -104,16 +149,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group), kept.
     """
     sketch = docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, key_1 long, key_2 long, chunks array<long>").checkpoint()
+        _sketch, "doc_id long, n_shingles long, key_1 long, key_2 long, signature array<long>").checkpoint()
     same = ["key_1", "key_2", "n_shingles"]
     classes = sketch.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("class_id"), F.min_by("chunks", "doc_id").alias("chunks")).checkpoint()
-    keys = classes.select("class_id", F.explode(bucket_keys()).alias("bucket"))
+        F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature")).select(
+        *same, "class_id", F.slice("signature", 1, CHUNKS).alias("chunks"),
+        F.slice("signature", CHUNKS + 1, MINIMA // 16).alias("fine")).checkpoint()
+    keys = classes.select("class_id", F.posexplode(bucket_keys()).alias("place", "bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = keys.join(shared, "bucket").checkpoint()
-    candidates = members.select(F.col("class_id").alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi").mapInArrow(
-        _keep_sets, "class_id long, shingles binary").dropDuplicates(["class_id"]).checkpoint()
+    signatures = classes.select("class_id", "chunks", "fine", "n_shingles")
 
     links, groups = None, classes.select("class_id", F.col("class_id").alias("group_id"))
     for turn in range(STAR_ROUNDS + 1):
@@ -122,26 +167,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             order = F.col("class_id") if turn == 0 else F.xxhash64("class_id", F.lit(turn))
             hubs = grouped.groupBy("bucket").agg(
                 F.min(F.struct(order.alias("rank"), "class_id", "group_id")).alias("hub"),
-                F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select(
-                "bucket", F.col("hub.class_id").alias("hub_id"), F.col("hub.group_id").alias("hub_group"))
-            pairs = grouped.join(hubs, "bucket").where("group_id != hub_group").select(
-                F.least("class_id", "hub_id").alias("a"), F.greatest("class_id", "hub_id").alias("b"))
+                F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("bucket", "hub")
+            # Of the hubs of its buckets, each class meets the first one.
+            stars = grouped.join(hubs, "bucket").where("group_id != hub.group_id").groupBy("class_id").agg(
+                F.min("hub").alias("hub")).select("class_id", F.col("hub.class_id").alias("hub_id"))
+            own, other = signatures.alias("x"), signatures.alias("y")
+            ends = stars.join(own, F.col("x.class_id") == stars["class_id"]).join(other, F.col("y.class_id") == F.col("hub_id"))
+            pairs = ends.where(may_be_similar("x", "y")).select(stars["class_id"], "hub_id").select(
+                F.least("class_id", "hub_id").alias("a"), F.greatest("class_id", "hub_id").alias("b")).distinct()
         else:
             mixed = grouped.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where(
                 "low < high").select("bucket")
-            rest = grouped.join(mixed, "bucket").join(classes.select("class_id", "chunks", "n_shingles"), "class_id")
+            rest = grouped.join(mixed, "bucket").join(signatures, "class_id")
             a, b = rest.alias("x"), rest.alias("y")
             pairs = a.join(b, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class_id") < F.col("y.class_id"))
                            & (F.col("x.group_id") != F.col("y.group_id"))
                            & (100 * F.least("x.n_shingles", "y.n_shingles")
                               >= SIMILARITY * F.greatest("x.n_shingles", "y.n_shingles"))
-                           & (distance("x.chunks", "y.chunks") <= DISTANCE)).select(
+                           & may_be_similar("x", "y")
+                           & F.expr(f"x.place = {first_bucket('x.chunks', 'y.chunks')}")).select(
                 F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
-        found = confirmed_links(pairs.distinct(), sets)
+        found = confirmed_links(pairs, docs)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         joined = connected_components(links)
         groups = classes.select("class_id").join(joined, F.col("class_id") == F.col("id"), "left").select(
-            "class_id", F.coalesce("component", "class_id").alias("group_id"))
+            "class_id", F.coalesce("component", "class_id").alias("group_id")).checkpoint()
     of_class = classes.select(*same, "class_id").join(groups, "class_id").select(*same, "group_id")
     return sketch.join(of_class, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"),
