@@ -138,7 +138,7 @@ def textbook_revenue_retention(ledger: DataFrame, by: Sequence[str] = BY) -> Dat
     (null without opening MRR), and logo churn: the percent of last month's
     paying customers without an active row this month.
     """
-    moves = mrr_movements(ledger, by).filter(F.col("opening") != 0)
+    moves = mrr_movements(ledger, by)
     paying = (customer_months(ledger, by).filter(F.col("has_active"))
               .select(*by, "user_id", "month_start"))
     nxt = F.lead("month_start").over(Window.partitionBy(*by, "user_id").orderBy("month_start"))
@@ -146,8 +146,8 @@ def textbook_revenue_retention(ledger: DataFrame, by: Sequence[str] = BY) -> Dat
                    .groupBy(*by, F.add_months("month_start", 1).alias("month_start"))
                    .agg(F.count(F.lit(1)).alias("opening_customers"),
                         F.count_if(~F.col("_stays")).alias("churned_customers")))
-    o = F.col("opening")
-    return (moves.join(logos, [*by, "month_start"], "left")
+    o = F.nullif(F.col("opening"), F.lit(0.0))
+    return (moves.join(logos, [*by, "month_start"])
                  .select(*by, "month_start", "opening",
                          (F.lit(100.0) * (o + F.col("expansion") - F.col("contraction") - F.col("churned")) / o)
                          .alias("net_revenue_retention"),

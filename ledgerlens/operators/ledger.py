@@ -17,11 +17,22 @@ from ledgerlens.plans.broadcast import fetch_bounded, small_side
 
 BY = ("tenant_id",)
 STATUSES = ("active", "churned", "trial")
+OPTIONAL_COLUMNS = {
+    **dict.fromkeys(("row_id", "upload_id", "visitors", "returns", "carts_started", "carts_completed"), "bigint"),
+    **dict.fromkeys(("interest_income", "interest_expense", "cogs", "avg_inventory", "staff_count"), "decimal(18,2)"),
+    **dict.fromkeys(("support_ticket_text", "payment_status", "plan_type", "acquisition_channel", "region", "category",
+                     "product_name"), "string"),
+    "last_activity_date": "date", "is_fraud": "boolean",
+}
 
 
 def ledger_rows(payments: DataFrame) -> DataFrame:
-    """Rows usable for metrics: both a customer id and a date are present."""
-    return payments.filter(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    """Rows usable for metrics: both a customer id and a date are present.
+
+    A ledger need not have the optional columns; absent ones are null.
+    """
+    absent = {c: F.lit(None).cast(t) for c, t in OPTIONAL_COLUMNS.items() if c not in payments.columns}
+    return payments.withColumns(absent).filter(F.col("user_id").isNotNull() & F.col("date").isNotNull())
 
 
 def period_anchors(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:

@@ -159,7 +159,7 @@ def tenant_summary(rollup: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         "reactivated_users": "count_if(has_churned AND has_active)",
         "converted_trial_users": "count_if(has_trial AND has_active)",
         "multi_row_users": "count_if(n_rows >= 2)",
-        "lifetime_months_sum": "sum(CASE WHEN n_rows >= 2 THEN datediff(last_date, first_date) / 30.0 END)",
+        "lifetime_months_sum": "sum(CASE WHEN n_rows >= 2 THEN datediff(last_date, first_date) / 30.0D END)",
     }
     return rollup.groupBy(*by).agg(*_exprs(aggs))
 
@@ -410,6 +410,7 @@ def measured_period_deltas(ledger: DataFrame, by: Sequence[str] = BY) -> DataFra
     The five monthly keys already compare two real months. The seven others are
     recomputed on the ledger as it stood at the end of the previous month: rows
     dated before the current month, with the clock fixed at that month's last day.
+    Without such rows the previous value and the change are null (``unavailable``).
     """
     rows = ledger_rows(ledger)
     base = period_deltas(rows, by)
@@ -422,6 +423,7 @@ def measured_period_deltas(ledger: DataFrame, by: Sequence[str] = BY) -> DataFra
         f"named_struct('metric_id', '{k}', '_then', CAST({k} AS DOUBLE))" for k in keys) + "))")
     joined = base.join(then, [*by, "metric_id"], "left")
     in_keys = "metric_id IN (" + ", ".join(f"'{k}'" for k in keys) + ")"
-    previous = f"CASE WHEN {in_keys} THEN coalesce(_then, 0D) ELSE previous END"
+    previous = f"CASE WHEN {in_keys} THEN _then ELSE previous END"
     return joined.selectExpr(*by, "metric_id", "current", f"{previous} AS previous",
-                             f"{delta_pct('current', previous)} AS delta_pct", "'measured' AS basis")
+                             f"CASE WHEN {previous} IS NOT NULL THEN {delta_pct('current', previous)} END AS delta_pct",
+                             f"CASE WHEN {previous} IS NOT NULL THEN 'measured' ELSE 'unavailable' END AS basis")

@@ -16,13 +16,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, money_sum, month_index
-from ledgerlens.functions.lexicons import CHURN_WORDS, NEGATIVE_CUES, POSITIVE_CUES
+from ledgerlens.functions.lexicons import CHURN_WORDS
 from ledgerlens.operators.ledger import BY, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero
 from ledgerlens.operators.risk import mentions_any
 
@@ -80,7 +80,7 @@ def churn_propensity(ledger: DataFrame, split: dt.date = dt.date(2024, 7, 1),
                      by: Sequence[str] = BY, seed: int = 7) -> DataFrame:
     """Train on examples before ``split`` and return every later example with
     its churn probability and label."""
-    examples = churn_examples(ledger, by).cache()
+    examples = churn_examples(ledger, by).checkpoint()
     train = examples.filter(F.col("month_start") < F.lit(split))
     test = examples.filter(F.col("month_start") >= F.lit(split))
     pipeline = Pipeline(stages=[
@@ -101,37 +101,21 @@ def comment_examples(answers: DataFrame) -> DataFrame:
                            (F.col("nps_score") >= 9).cast("int").alias("label")))
 
 
-def sentiment_cue(text: F.Column) -> F.Column:
-    """Count of positive cues minus negative cues found in the text."""
-    pos = sum((F.contains(text, F.lit(w)).cast("double") for w in POSITIVE_CUES), F.lit(0.0))
-    neg = sum((F.contains(text, F.lit(w)).cast("double") for w in NEGATIVE_CUES), F.lit(0.0))
-    return pos - neg
-
-
-def promoter_comments(answers: DataFrame, split: dt.datetime = dt.datetime(2024, 7, 1),
-                      prior_strength: float = 300.0) -> DataFrame:
+def promoter_comments(answers: DataFrame, split: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """Train on comments answered before ``split`` (UTC) and return every later
     comment with the probability that its author is a promoter.
 
-    A logistic regression over word counts learns from the labelled comments;
-    with few of them it is unreliable, so its probability is blended with a
-    general sentiment-cue score, giving the learned model the weight
-    ``n / (n + prior_strength)`` for ``n`` training comments.
+    A logistic regression over the words and word pairs of the labelled comments.
     """
-    ex = comment_examples(answers).withColumn("cue", sentiment_cue(F.col("text"))).cache()
+    examples = comment_examples(answers)
     cut = F.to_timestamp(F.lit(split.strftime("%Y-%m-%d %H:%M:%S")))
-    train, test = ex.filter(F.col("answered_at") < cut), ex.filter(F.col("answered_at") >= cut)
-    n = train.count()
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 14),
+        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=1 << 14),
+        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.1, maxIter=100)])
-    w = n / (n + prior_strength)
-    prior = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("cue")))
-    if n == 0 or train.select("label").distinct().count() < 2:
-        scored = test.withColumn("promoter_probability", prior)
-    else:
-        learned = vector_to_array("probability")[1]
-        scored = pipeline.fit(train).transform(test).withColumn(
-            "promoter_probability", F.lit(w) * learned + F.lit(1.0 - w) * prior)
-    return scored.select("response_id", "tenant_id", "promoter_probability", "label")
+    scored = pipeline.fit(examples.filter(F.col("answered_at") < cut)).transform(
+        examples.filter(F.col("answered_at") >= cut))
+    return scored.select("response_id", "tenant_id", vector_to_array("probability")[1].alias("promoter_probability"), "label")

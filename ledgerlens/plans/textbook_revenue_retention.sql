@@ -14,8 +14,8 @@ x AS (SELECT tenant_id, month, CAST(sum(pm) AS DOUBLE) AS opening,
         count(*) AS opening_customers, count(*) FILTER (WHERE cm IS NULL) AS churned_customers
       FROM prevs GROUP BY ALL)
 SELECT tenant_id, month AS month_start, opening,
-  100.0 * (opening + coalesce(expansion, 0) - coalesce(contraction, 0) - coalesce(churned, 0)) / opening AS net_revenue_retention,
-  100.0 * (opening - coalesce(contraction, 0) - coalesce(churned, 0)) / opening AS gross_revenue_retention,
+  100.0 * (opening + coalesce(expansion, 0) - coalesce(contraction, 0) - coalesce(churned, 0)) / nullif(opening, 0) AS net_revenue_retention,
+  100.0 * (opening - coalesce(contraction, 0) - coalesce(churned, 0)) / nullif(opening, 0) AS gross_revenue_retention,
   CAST(opening_customers AS BIGINT) AS opening_customers, CAST(churned_customers AS BIGINT) AS churned_customers,
   100.0 * churned_customers / opening_customers AS logo_churn_rate
-FROM x WHERE opening <> 0
+FROM x

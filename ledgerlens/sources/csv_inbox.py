@@ -1,13 +1,15 @@
 """Uploaded CSV files (one file body per row) conformed into ledger rows.
 
-Parsing stays inside Spark: each body is split into records, every record is
-parsed with Spark's CSV parser (``from_csv``: double quotes quote fields,
-doubled quotes stand for one), and cells are bound to ledger columns by the
-file's own header, so column order does not matter.
+Parsing stays inside Spark: each body is split into records at line breaks
+outside quotes, every record into any number of cells (double quotes quote
+fields, doubled quotes stand for one), and cells are bound to ledger columns by
+the file's own header, so column order does not matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,24 @@ CSV_COLUMNS = ("user_id", "date", "revenue", "status", "last_activity_date", "su
                "visitors", "payment_status", "plan_type", "region")
 # Cell texts that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "None")
-MAX_CELLS = 64
+# Every column a ledger may have, and how its text is read.
+LEDGER_COLUMNS = {
+    **dict.fromkeys(("row_id", "upload_id", "user_id", "visitors", "returns", "carts_started", "carts_completed"), "integer"),
+    **dict.fromkeys(("date", "last_activity_date"), "date"),
+    **dict.fromkeys(("revenue", "interest_income", "interest_expense", "cogs", "avg_inventory", "staff_count"), "decimal"),
+    "is_fraud": "boolean",
+}
+ALL_COLUMNS = (*LEDGER_COLUMNS, "status", "support_ticket_text", "payment_status", "plan_type", "acquisition_channel",
+               "region", "category", "product_name")
+# A record: characters up to a line break that is not inside quotes. A cell: what follows a comma.
+_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 OUTPUT_SCHEMA = ("file_id bigint, line_number int, tenant_id string, user_id bigint, date date, "
                  "revenue decimal(18,2), status string, last_activity_date date, "
                  "support_ticket_text string, visitors bigint, payment_status string, "
                  "plan_type string, region string")
 
-_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "mode": "PERMISSIVE", "maxColumns": str(MAX_CELLS)}
-
-
 def _integer(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?\d{1,18}$"), c.cast("bigint"))
 
@@ -51,33 +58,42 @@ def header_cell(name: str) -> Column:
     return F.when(~raw.isin(*NULL_TOKENS), raw)
 
 
-def conform_cells() -> list[Column]:
-    """Typed ledger columns from cell text bound by header name: integer ids and
-    counts, ISO dates (a trailing time is dropped), decimal revenue, text as is."""
-    cell = header_cell
-    return [_integer(cell("user_id")).alias("user_id"), _iso_date(cell("date")).alias("date"),
-            _decimal(cell("revenue")).alias("revenue"), cell("status").alias("status"),
-            _iso_date(cell("last_activity_date")).alias("last_activity_date"),
-            cell("support_ticket_text").alias("support_ticket_text"),
-            _integer(cell("visitors")).alias("visitors"), cell("payment_status").alias("payment_status"),
-            cell("plan_type").alias("plan_type"), cell("region").alias("region")]
+def typed(name: str, text: Column) -> Column:
+    """The text of ledger column ``name`` as its type: integer ids and counts, ISO
+    dates (a trailing time is dropped), decimal amounts, other text as is."""
+    readers = {"integer": _integer, "date": _iso_date, "decimal": _decimal,
+               "boolean": lambda c: c.try_cast("boolean")}
+    return readers.get(LEDGER_COLUMNS.get(name, ""), lambda c: c)(text)
+
+
+def conform_cells(columns: Sequence[str] = CSV_COLUMNS) -> list[Column]:
+    """Typed ledger columns from cell text bound by header name."""
+    return [typed(name, header_cell(name)).alias(name) for name in columns]
+
+
+def cells_of(record: Column) -> Column:
+    """The cells of one CSV record, quotes resolved."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), F.lit(1))
+    quoted = lambda c: F.length(c).between(2, 1 << 30) & F.startswith(c, F.lit('"')) & F.endswith(c, F.lit('"'))
+    return F.transform(raw, lambda c: F.when(quoted(c), F.replace(
+        F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
 def split_files(raw_files: DataFrame) -> DataFrame:
-    """One row per non-empty record: ``file_id``, ``tenant_id``, ``path``,
-    ``line_number`` (0 is the header) and the parsed ``cells``."""
+    """One row per non-empty data record: ``file_id``, ``tenant_id``, ``path``,
+    ``line_number`` (from 1), the file's ``header`` and the record's ``cells``.
+    A file without data records gives one row with a null ``line_number``."""
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    records = F.filter(F.split(body, "\r?\n"), lambda line: line != "")
-    lines = raw_files.select("file_id", "tenant_id", "path",
-                             F.posexplode(records).alias("line_number", "line"))
-    # Parse each record once into a struct, then spread its fields into an array.
-    parsed = lines.select("file_id", "tenant_id", "path", F.col("line_number").cast("int"),
-                          F.from_csv("line", _CELL_SCHEMA, _CSV_OPTIONS).alias("_p"))
-    return parsed.select("file_id", "tenant_id", "path", "line_number",
-                         F.array(*[F.col(f"_p.c{i}") for i in range(MAX_CELLS)]).alias("cells"))
+    records = raw_files.select("file_id", "tenant_id", "path",
+                               F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0)).alias("records"))
+    headed = records.select("file_id", "tenant_id", "path", F.transform(
+        cells_of(F.coalesce(F.get("records", F.lit(0)), F.lit(""))), lambda c: F.trim(c)).alias("header"),
+        F.slice("records", 2, 1 << 30).alias("records"))
+    return headed.select("file_id", "tenant_id", "path", "header", F.posexplode_outer("records").alias("at", "record")).select(
+        "file_id", "tenant_id", "path", "header", (F.col("at") + 1).alias("line_number"), cells_of(F.col("record")).alias("cells"))
 
 
-def read_inbox(raw_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_inbox(raw_files: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Conform an inbox of CSV files.
 
     Returns ``(rows, rejected, quarantined)``: conformed ledger rows of accepted
@@ -86,18 +102,13 @@ def read_inbox(raw_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     customer id or date.
     """
     is_csv = F.lower(F.col("path")).endswith(".csv")
-    records = split_files(raw_files.filter(is_csv))
-    header = (records.filter(F.col("line_number") == 0)
-                     .select("file_id", F.transform("cells", lambda c: F.trim(c)).alias("header")))
-    missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]),
-                       lambda c: ~F.array_contains(F.col("header"), c))
-    checked = header.withColumn("missing", missing)
-    rejected_header = checked.filter(F.size("missing") > 0).select(
+    missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("header"), c))
+    records = split_files(raw_files.filter(is_csv)).withColumn("missing", missing)
+    rejected_header = records.filter((F.size("missing") > 0) & (F.coalesce("line_number", F.lit(1)) == 1)).select(
         "file_id", F.concat(F.lit("missing column: "), F.array_join("missing", ", ")).alias("reason"))
-    accepted = checked.filter(F.size("missing") == 0).select("file_id", "header")
-    data = records.filter(F.col("line_number") > 0).join(accepted, "file_id")
+    data = records.filter((F.size("missing") == 0) & F.col("line_number").isNotNull())
 
-    conformed = data.select("file_id", "line_number", "tenant_id", *conform_cells())
+    conformed = data.select("file_id", "line_number", "tenant_id", *conform_cells(columns))
     good = F.col("user_id").isNotNull() & F.col("date").isNotNull()
     rows = conformed.filter(good)
     quarantined = conformed.filter(~good).select(
@@ -119,10 +130,10 @@ def files_as_inbox(files: DataFrame) -> DataFrame:
 
 def read_ledger_csv(spark, path: str) -> DataFrame:
     """Ledger rows of every ``.csv`` file under ``path`` (each file with its own
-    header). Lines lacking a customer id or date are left out."""
+    header), with all ledger columns. Lines lacking a customer id or date are left out."""
     files = (spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
                   .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
-    rows, _, _ = read_inbox(files_as_inbox(files))
+    rows, _, _ = read_inbox(files_as_inbox(files), [c for c in ALL_COLUMNS if c not in ("row_id", "upload_id")])
     return rows
 
 
@@ -148,10 +159,8 @@ def conform_ledger(df: DataFrame, strict: bool = False,
         return F.coalesce(_iso_date(value), *[F.try_to_date(value, f) for f in date_formats]) \
             if date_formats else _iso_date(value)
 
-    typed = {"user_id": _integer(text("user_id")), "date": date("date"), "revenue": _decimal(text("revenue")),
-             "last_activity_date": date("last_activity_date") if "last_activity_date" in df.columns else None,
-             "visitors": _integer(text("visitors")) if "visitors" in df.columns else None}
-    out = df.select(*[(typed[c] if typed.get(c) is not None else F.col(c)).alias(c) for c in df.columns])
+    known = [c for c in df.columns if c in ALL_COLUMNS]
+    out = df.withColumns({c: date(c) if LEDGER_COLUMNS.get(c) == "date" else typed(c, text(c)) for c in known})
     bad = F.col("user_id").isNull() | F.col("date").isNull()
     if strict and out.filter(bad).limit(1).count():
         raise ValueError("rows without a customer id or date")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.csv_inbox import CSV_COLUMNS, read_ledger_csv
+from ledgerlens.sources.csv_inbox import read_ledger_csv
 from ledgerlens.sources.workbooks import read_ledger_workbooks
 
 # File kinds the ledger can be read from, by extension.
@@ -17,7 +17,8 @@ EXTENSIONS = (".csv", ".xlsx", ".parquet")
 def read_ledger(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read ledger files, choosing the reader by extension (``.csv``,
     ``.xlsx``, ``.parquet``); any other extension is refused. The parts are
-    combined by column name, columns missing from a part being null."""
+    combined by column name, columns missing from a part being null. All columns
+    are kept; without a ``row_id``, rows are numbered in file order."""
     parts = []
     for path in paths:
         lower = path.lower().rstrip("/")
@@ -34,5 +35,7 @@ def read_ledger(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[c for c in out.columns if c in ("tenant_id", *CSV_COLUMNS)]).filter(
+    if "row_id" not in out.columns:
+        out = out.withColumn("row_id", F.monotonically_increasing_id())
+    return out.drop("file_id", "line_number").filter(
         F.col("user_id").isNotNull() & F.col("date").isNotNull())

@@ -62,3 +62,27 @@ def test_fixed_clock_drops_later_rows(spark, data_dir):
     assert set(fixed) == tenants
     for t in tenants:
         assert abs(fixed[t] - expected.get(t, 0.0)) < 1e-6, t
+
+
+def test_wide_file_with_quoted_line_breaks(spark, tmp_path):
+    """Texts are made up for the test."""
+    folder = tmp_path / "tenant_id=t" / "wide.csv"
+    folder.mkdir(parents=True)
+    more = [f"x{i}" for i in range(200)]
+    header = ",".join(["user_id", "date", "revenue", "status", "returns", "support_ticket_text", *more])
+    rows = ['1,2024-01-05,10.5,active,2,"two\nlines, and a ""quote""",' + "," * 199,
+            "broken line", "2,2024-01-06,7,churned,,plain," + ",".join(more)]
+    (folder / "a.csv").write_text("\ufeff" + header + "\r\n" + "\r\n".join(rows) + "\r\n", encoding="utf-8")
+    got = {r.user_id: r for r in read_ledger(spark, [str(folder)]).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].support_ticket_text == 'two\nlines, and a "quote"' and got[1].returns == 2
+    assert got[2].support_ticket_text == "plain" and got[2].returns is None and got[1].row_id < got[2].row_id
+
+
+def test_metrics_of_a_file_with_the_required_columns_only(spark, tmp_path):
+    folder = tmp_path / "tenant_id=t" / "small.csv"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("user_id,date,revenue,status\n1,2024-01-05,10,active\n1,2024-02-05,20,active\n")
+    values = {r.metric_id: r for r in metrics.registry_metric_values(read_ledger(spark, [str(folder)])).collect()}
+    assert len(values) == 67 and values["mrr"].value == 20
+    assert values["return_rate"].basis == "unavailable"
