@@ -25,22 +25,23 @@ DISTANCE = 28
 #: (60 are expected at the least similarity, 84 is three and a half standard deviations above).
 MINIMA, FINE_DISTANCE = 256, 84
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Rounds in which each class is compared with one other class only.
-STAR_ROUNDS = 3
+#: Rounds in which each class is compared with one other class only. More of them find few further links.
+STAR_ROUNDS = 1
 #: Bits of the filter for the documents whose full sets are wanted (16 MB, sent to every executor).
 FILTER_BITS = 27
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The chunks of one set's signature, and after them the four-bit minima, sixteen in a number."""
+    """The chunks of one set's signature, and after them its four-bit minima: for each 64 of them four numbers, one per bit."""
     least = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(shingles), 1024):
         np.minimum(least, (shingles[start:start + 1024, None] * _MULTIPLIERS).min(axis=0), out=least)
     least = mix(least)
     bits = (least[:CHUNKS * LANES] >> np.uint64(64 - BITS)).reshape(CHUNKS, LANES)
     chunks = (bits << (np.arange(LANES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64)
-    fine = (least & np.uint64(15)).reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return np.r_[chunks, fine.sum(axis=1, dtype=np.uint64)]
+    planes = least.reshape(-1, 1, 64) >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)
+    fine = (planes << np.arange(64, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+    return np.r_[chunks, fine.ravel()]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +93,9 @@ def may_be_similar(a: str, b: str) -> Column:
     lanes = [((1 << BITS) - 1) << (BITS * k) for k in range(LANES)]
     differs = " + ".join(f"CAST(((c ^ d) & {m - (1 << 64) if m >> 63 else m}L) != 0 AS INT)" for m in lanes)
     far = f"aggregate(zip_with({a}.chunks, {b}.chunks, (c, d) -> {differs}), 0, (s, n) -> s + n)"
-    any_bit = " | ".join(["x", *(f"shiftrightunsigned(x, {k})" for k in (1, 2, 3))])
-    fine = (f"aggregate(zip_with({a}.fine, {b}.fine, (c, d) -> c ^ d), 0, "
-            f"(s, x) -> s + bit_count(({any_bit}) & {0x1111111111111111}L))")
-    return F.expr(f"{far} <= {DISTANCE} AND {fine} <= {FINE_DISTANCE}")
+    fine = " + ".join("bit_count(" + " | ".join(
+        f"(get({a}.fine, {i}) ^ get({b}.fine, {i}))" for i in range(block, block + 4)) + ")" for block in range(0, MINIMA // 16, 4))
+    return F.expr(f"{fine} <= {FINE_DISTANCE} AND {far} <= {DISTANCE}")
 
 
 def first_bucket(a: str, b: str) -> str:
