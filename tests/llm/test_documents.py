@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    attention, benchmark_overlap, html_text, language_spans, long_repeats, near_duplicates, order_minhash, packing,
+    attention, benchmark_overlap, html_text, language_spans, long_repeats, near_duplicates, order_minhash, packing, run_index,
     shards, text_likelihood, toxicity,
 )
 
@@ -219,3 +219,21 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
         assert left.columns == docs.columns
         assert left.count() > 0.7 * docs.count() and left.join(docs, "doc_id", "left_anti").count() == 0
     assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).where(F.col("length") > 4096).count() == 0
+
+
+@pytest.mark.parametrize("letters", [[0], [0, 244], [1, 2, 3]])
+def test_run_index_finds_strings_that_start_earlier(letters):
+    rng = random.Random(5)
+    for _ in range(60):
+        texts = [bytes(rng.choice(letters) for _ in range(rng.randint(1, 50))) for _ in range(rng.randint(1, 7))]
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        begins = np.cumsum([0, *map(len, texts[:-1])])
+        length, seen, expected = rng.randint(1, 9), set(), []
+        for text in texts:
+            for at in range(len(text)):
+                string = text[at:at + length]
+                expected.append(string in seen)
+                if len(string) == length:
+                    seen.add(string)
+        index = run_index.build_index(data, begins)
+        assert run_index.starts_earlier(index, len(data), length).tolist() == expected
