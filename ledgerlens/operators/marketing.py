@@ -141,3 +141,26 @@ def marketing_efficiency(spend: DataFrame, stages: DataFrame, ledger: DataFrame,
                     _ratio(F.lit(100.0) * (F.col("new_payer_revenue") - F.col("spend")),
                            F.col("spend")).alias("roi"),
                     _ratio(cac, arpu).alias("payback_months"))
+
+
+def won_lead_revenue(stages: DataFrame, ledger: DataFrame, spend: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """What the customers of won leads paid since their win, against ad spend, per group and channel.
+
+    A customer counts once, by the earliest win. Payments are summed per customer
+    and day before they meet the wins. A null channel is a channel of its own.
+    """
+    keys = [*by, "user_id"]
+    wins = (clean_stages(stages).filter((F.col("stage") == "closed_won") & F.col("user_id").isNotNull()).groupBy(*keys)
+            .agg(F.min(F.struct("ts", F.col("channel").isNull().alias("unknown"), "channel")).alias("win"))
+            .select(*keys, "win.channel", F.to_date("win.ts").alias("won_on")))
+    paid = ledger_rows(ledger).filter(is_active()).groupBy(*keys, "date").agg(
+        money_sum("revenue").alias("revenue"), F.max("revenue").alias("largest"))
+    customers = wins.join(paid, keys, "left").groupBy(*keys, "channel").agg(
+        money_sum("revenue", F.col("date") >= F.col("won_on")).alias("revenue"),
+        F.coalesce(F.max(F.when(F.col("date") >= F.col("won_on"), F.col("largest") > 0)), F.lit(False)).alias("paying"))
+    both = customers.select(*by, "channel", F.lit(1).alias("won"), "paying", "revenue").unionByName(
+        spend.select(*by, "channel", F.col("amount").alias("spend")), allowMissingColumns=True)
+    totals = both.groupBy(*by, "channel").agg(
+        F.count("won").alias("won_customers"), F.count_if("paying").alias("paying_customers"),
+        as_double(money_sum("revenue")).alias("revenue"), as_double(money_sum("spend")).alias("spend"))
+    return totals.withColumn("roi", guarded_pct(F.col("revenue") - F.col("spend"), F.col("spend"), None))

@@ -68,3 +68,8 @@ def trial_to_paid(spark: SparkSession, root: str) -> DataFrame:
 def dunning_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Share of failed payments recovered by a success within thirty days."""
     return customers.dunning_recovery(_t(spark, root, "payments"))
+
+
+def won_lead_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue from the customers of won leads against ad spend, by channel."""
+    return marketing.won_lead_revenue(_t(spark, root, "lead_stages"), _t(spark, root, "payments"), _t(spark, root, "ad_spend"))
