@@ -211,6 +211,17 @@ def test_likelihoods_beat_word_counts_on_new_texts(spark, docs, texts, empty):
     assert text_likelihood.text_likelihoods(docs, empty, tokenizer).count() == len(texts)
 
 
+def test_likelihoods_count_rare_words_in_full(docs, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    scores = []
+    for common in (text_likelihood.COMMON_WORDS, 0):
+        monkeypatch.setattr(text_likelihood, "COMMON_WORDS", common)
+        rows = text_likelihood.text_likelihoods(docs, docs, tokenizer).collect()
+        scores.append([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
