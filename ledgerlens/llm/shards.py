@@ -11,31 +11,49 @@ from ledgerlens.llm.corpus import documents, text_or_empty
 DIMENSIONS = ("size", "tokens", "rows")
 
 
-def place_bundles(loads: np.ndarray, shards: int) -> np.ndarray:
+def place_bundles(loads: np.ndarray, groups: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each bundle (row of ``loads``, one column per dimension).
 
-    Bundles go in order of their largest share of a shard. Each goes where the
-    dot product of its load with the shard's residual capacity is highest; the
-    first column counts as much as the others together.
+    Bundles go in order of their share of a shard. Each goes where the dot
+    product of its load with the shard's residual capacity is highest; the first
+    column counts as much as the others together.
+
+    Bundles with the same number in ``groups`` go first and to one shard, as long
+    as any shard has room for all of them; else each is placed by itself.
     """
     capacity = np.maximum(loads.sum(axis=0) / shards, 1e-9)
     share = loads / capacity * np.array([loads.shape[1] - 1.0] + [1.0] * (loads.shape[1] - 1))
     residual = np.tile(share.sum(axis=0) / shards, (shards, 1))
     placed = np.zeros(len(loads), dtype=np.int64)
-    for i in np.argsort(-share[:, 0], kind="stable"):
-        placed[i] = best = int(np.argmax(residual @ share[i]))
-        residual[best] -= share[i]
+
+    def place(members: np.ndarray, load: np.ndarray, allowed: np.ndarray | bool = True) -> None:
+        placed[members] = best = int(np.argmax(np.where(allowed, residual @ load, -np.inf)))
+        residual[best] -= load
+
+    order = np.argsort(groups, kind="stable")
+    together = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1) if len(order) else []
+    several = [(share[m].sum(axis=0), m) for m in together if len(m) > 1]
+    single = [m[0] for m in together if len(m) == 1]
+    for load, members in sorted(several, key=lambda x: -x[0].max()):
+        room = (residual >= load).all(axis=1)
+        if room.any():
+            place(members, load, room)
+        else:
+            single += members.tolist()
+    for i in sorted(single, key=lambda i: (-share[i, 0], i)):
+        place(i, share[i])
     return placed
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, bundles_per_shard: int = 512) -> DataFrame:
     """Deal documents into ``shards`` of near-equal bytes, with tokens and rows balanced alongside.
 
-    Equal texts form a group and stay together unless the group alone would fill
-    more than ``1 / bundles_per_shard`` of a shard; such a group is cut into parts
-    of about that size by a hash of ``doc_id``. Small groups are bundled by hash.
-    So the driver places at most a few times ``shards * bundles_per_shard``
-    bundles, whatever the number of documents.
+    Equal texts form a group and go to one shard, unless no shard has room for the
+    group. A group of more than ``1 / bundles_per_shard`` of a shard is counted and
+    numbered in parts of about that size, by a hash of ``doc_id``; only a group
+    without room is dealt by these parts. Small groups are bundled by hash. So the
+    driver places at most a few times ``shards * bundles_per_shard`` bundles,
+    whatever the number of documents.
 
     Null text counts as empty (8 bytes of row overhead, no tokens). Repeated rows
     are dealt like any others. An empty table gives an empty result. Columns
@@ -58,9 +76,11 @@ def assign_shards(docs: DataFrame, shards: int = 24, bundles_per_shard: int = 51
     bundled = rows.join(F.broadcast(large), "text_key", "left").withColumn("bundle", F.when(
         F.col("parts").isNull(), F.pmod("text_key", F.lit(shards * bundles_per_shard))).otherwise(
         F.xxhash64("text_key", F.pmod(F.xxhash64("doc_id"), F.col("parts")))))
-    loads = bundled.groupBy("bundle").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
+    group = F.when(F.col("parts").isNull(), F.col("bundle")).otherwise(F.col("text_key"))
+    loads = bundled.groupBy("bundle", group.alias("group")).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
                                           F.count("*").alias("rows")).orderBy("bundle").toPandas()
-    loads["shard"] = place_bundles(loads[list(DIMENSIONS)].to_numpy(dtype=float).reshape(-1, 3), shards)
+    loads["shard"] = place_bundles(loads[list(DIMENSIONS)].to_numpy(dtype=float).reshape(-1, 3),
+                                   loads["group"].to_numpy(dtype=np.int64), shards)
     loads["base"] = loads.groupby("shard")["rows"].cumsum() - loads["rows"]
     plan = spark.createDataFrame(
         [tuple(int(v) for v in row) for row in loads[["bundle", "shard", "base"]].itertuples(index=False)],

@@ -126,6 +126,17 @@ def test_shards_are_balanced_and_slots_gapless(docs, texts, empty):
     assert shards.assign_shards(empty).count() == 0
 
 
+def test_copies_share_a_shard_that_has_room(spark):
+    rng = random.Random(6)
+    copies = [t for n in (2, 3, 9, 40) for t in [sentence(rng, 20)] * n]
+    rows = list(enumerate(copies + [sentence(rng, rng.randint(10, 30)) for _ in range(300)]))
+    got = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).toPandas()
+    assert got[got["doc_id"] < len(copies)].groupby("text_crc32")["shard"].nunique().tolist() == [1] * 4
+    assert got.groupby("shard")["size"].sum().max() < 1.02 * got["size"].sum() / 4
+    equal = spark.createDataFrame([(i, "one text") for i in range(400)], "doc_id long, text string")
+    assert shards.assign_shards(equal, shards=4).groupBy("shard").count().count() == 4
+
+
 def test_benchmark_passages_with_replaced_words(spark, empty):
     rng = random.Random(8)
     item = sentence(rng, 40)
