@@ -14,6 +14,8 @@ from ledgerlens.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style template noscript iframe object svg canvas audio video datalist title".split())
+#: All that can stand in a head; anything else ends it.
+HEAD_PARTS = set("html base basefont bgsound link meta title noscript noframes script style template".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set("address article aside body dd details dialog div dt fieldset figcaption footer form header "
                           "html legend li main nav option section summary tr caption".split())
@@ -26,12 +28,36 @@ IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 #: An end tag never closes elements outside the cell or table that it stands in.
 SCOPES = {"td", "th", "caption", "table"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+COMMENT = re.compile(r"/\*.*?(\*/|\Z)", re.S)
+BRACE = re.compile(r"([^{}]*)([{}])")
+#: Media queries that no screen meets: those for another medium, and those that exclude screens.
+OFF_SCREEN = re.compile(r"(only\s+)?(?!(screen|all|only|not)\b)[a-z-]+\b.*|not\s+(screen|all)", re.I | re.S)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 #: Table columns up to this width are padded so that their cells align.
 ALIGNED_WIDTH = 60
 
 
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries applies to screens; an empty one does."""
+    return not media.strip() or any(not OFF_SCREEN.fullmatch(query.strip()) for query in media.split(","))
+
+
+def hiding_selectors(css: str) -> set[str]:
+    """Selectors of the rules that hide elements on screens."""
+    found: set[str] = set()
+    blocks: list[tuple[str, bool]] = []  # what stands before each open block, and whether it applies
+    for text, brace in BRACE.findall(COMMENT.sub(" ", css)):
+        if brace == "{":
+            head = text.rpartition(";")[2].strip()
+            media = head[6:] if head[:6].lower() == "@media" else ""
+            blocks.append((head, on_screen(media) and (not blocks or blocks[-1][1])))
+        elif blocks:
+            head, applies = blocks.pop()
+            if applies and HIDING.search(text):
+                found |= {name.strip() for name in head.split(",")}
+    return found
+
+
 class Flow:
     """Text being laid out: collapses white space and keeps the gaps between blocks."""
 
@@ -70,8 +96,11 @@ class PageText(HTMLParser):
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []  # next number of each open list, None for bullets
         self.hiding_rules: set[str] = set()
+        self.style_applies = True  # whether the last style sheet is for screens
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         ends, behind = IMPLIED_ENDS.get(tag, ({"p"}, SCOPES) if tag in BLOCKS else (set(), set()))
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth] in behind:
@@ -84,6 +113,8 @@ class PageText(HTMLParser):
         names = {f".{c}" for c in given.get("class", "").split()} | {f"#{given.get('id', '')}"}
         hidden = (tag in UNSEEN or "hidden" in given or HIDING.search(given.get("style", "")) is not None
                   or not self.hiding_rules.isdisjoint(names))
+        if tag == "style":
+            self.style_applies = on_screen(given.get("media", ""))
         if tag not in VOID:
             self.open.append(tag)
             if hidden and self.hidden_from is None:
@@ -115,6 +146,11 @@ class PageText(HTMLParser):
                 self.tables[-1].append([])
             self.flows.append(Flow())
 
+    def end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        if self.open and self.open[-1] == "head":
+            self.end(len(self.open) - 1)
+
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth] == tag:
@@ -153,9 +189,11 @@ class PageText(HTMLParser):
                 self.flows[-1].block(1)
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self.end_head()
         if self.open and self.open[-1] == "style":
-            self.hiding_rules |= {name.strip() for names, rules in RULE.findall(data) if HIDING.search(rules)
-                                  for name in names.split(",")}
+            if self.style_applies:
+                self.hiding_rules |= hiding_selectors(data)
         elif self.hidden_from is not None:
             return
         elif "pre" in self.open and data.strip():

@@ -190,6 +190,23 @@ def test_page_text_layout():
     assert html_text.visible_text("<p>open <i>end") == "open end"
 
 
+def test_page_text_without_end_of_head():
+    for body in ("<body><p>seen</p>", "<p>seen", "<div>seen</div>", "seen"):
+        assert html_text.visible_text(f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>{body}") == "seen"
+
+
+def test_page_text_hidden_in_print_only():
+    page = "<style{}>{}</style><p class=a>one</p><p class=b>two</p>"
+    hide = ".a {display: none}"
+    shown = {f"@media print {{{hide}}}": True, f"@media not screen{{{hide}}}": True, f"@media screen{{{hide}}}": False,
+             f"@media print, screen {{{hide}}}": False, f"@media (min-width: 1px) {{{hide}}}": False,
+             f"@media only print and (color) {{.b {{color: red}} {hide}}}": True, f"/* }} */ @import 'x'; {hide}": False,
+             f"@media print {{.b {{display: none}}}} {hide}": False}
+    for css, seen in shown.items():
+        assert html_text.visible_text(page.format("", css)) == ("one\n\ntwo" if seen else "two"), css
+    assert html_text.visible_text(page.format(" media=print", hide)) == "one\n\ntwo"
+
+
 def test_attention_scores_each_token_once():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, 5, 4000)
