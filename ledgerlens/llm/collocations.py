@@ -26,7 +26,10 @@ END = b"\xff"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 FOLD = bytes.maketrans(UPPER.encode() + PIECE_ENDS, LOWER.encode() + END * len(PIECE_ENDS))
 #: Bytes of text whose phrases are counted at once, and words that a task remembers.
-BLOCK, REMEMBERED = 4 << 20, 1_000_000
+BLOCK, REMEMBERED = 4 << 20, 300_000
+#: Phrase hashes are dealt to buckets by range, one for each so many bytes of the corpus. Its
+#: hashes take about twice this memory.
+BUCKET = 8 << 20
 #: Bits of the candidate filter per candidate, and the most it may have (128 MB). A fuller
 #: filter lets more phrases through to the exact count; results stay the same.
 BITS_PER_CANDIDATE, MOST_BITS = 8, 1 << 30
@@ -51,17 +54,27 @@ class Numbers(dict):
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Folded text of one language at a time, in blocks that end where a piece ends."""
     for batch in batches:
-        langs, texts = np.array(batch["lang"].to_pylist(), dtype=object), batch["text"]
+        langs = np.array(batch["lang"].to_pylist(), dtype=object)
         for lang in sorted(set(langs)):
-            rows = texts.filter(pa.array(langs == lang)).to_pylist()
-            data, start = "\n".join(rows).encode().translate(FOLD), 0
-            while start < len(data):
-                end = len(data) if len(data) - start <= BLOCK else data.rfind(END, start, start + BLOCK)
-                if end <= start:  # a piece longer than a block stays whole
-                    end = data.find(END, start + BLOCK)
-                    end = len(data) if end < 0 else end
-                yield lang, data[start:end]
-                start = end + 1
+            waiting, size = [], 0
+            for text in batch["text"].filter(pa.array(langs == lang)):
+                waiting.append(text.as_py().encode().translate(FOLD))
+                size += len(waiting[-1])
+                if size >= BLOCK:
+                    yield from cut_blocks(lang, END.join(waiting))
+                    waiting, size = [], 0
+            yield from cut_blocks(lang, END.join(waiting))
+
+
+def cut_blocks(lang: str, data: bytes) -> Iterator[tuple[str, bytes]]:
+    start = 0
+    while start < len(data):
+        end = len(data) if len(data) - start <= 2 * BLOCK else data.rfind(END, start, start + BLOCK)
+        if end <= start:  # a piece longer than a block stays whole
+            end = data.find(END, start + BLOCK)
+            end = len(data) if end < 0 else end
+        yield lang, data[start:end]
+        start = end + 1
 
 
 def phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]:
@@ -91,11 +104,40 @@ def phrase_hashes(lang: str, numbers: Numbers, ids: np.ndarray, length: int, at:
     return out
 
 
-def _mine(longest: int):
+def _mine(longest: int, buckets: int):
+    """Hashes and counts of all phrases of each block, packed by range of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *block, at, count in phrases(batches, longest):
-            hashes = phrase_hashes(*block, at).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(count, pa.int64())], ["phrase", "n"])
+        hashes, counts = [], []
+        for *block, length, at, count in phrases(batches, longest):
+            hashes.append(phrase_hashes(*block, length, at))
+            counts.append(count.astype(np.uint32))
+            if length == longest:
+                found, n = np.concatenate(hashes), np.concatenate(counts)
+                order = np.argsort(found)
+                found, n = found[order], n[order]
+                bucket = ((found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket[cuts[:-1]]), pa.LargeBinaryArray.from_buffers(
+                        pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(8 * cuts), pa.py_buffer(found)]).cast(pa.binary()),
+                     pa.LargeBinaryArray.from_buffers(
+                        pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(n)]).cast(pa.binary())],
+                    ["bucket", "phrases", "counts"])
+                hashes, counts = [], []
+    return run
+
+
+def _frequent_in_shards(local: int):
+    """Hashes of a bucket that reach the local support in any shard."""
+    def run(table: pa.Table) -> pa.Table:
+        shards, frequent = table["shard"].to_numpy(), []
+        for shard in np.unique(shards):
+            rows = table.filter(pa.array(shards == shard))
+            found, n = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in rows[name]])
+                        for name, kind in (("phrases", np.int64), ("counts", np.uint32)))
+            known, place = np.unique(found, return_inverse=True)
+            frequent.append(known[np.bincount(place, n) >= local])
+        return pa.table({"phrase": np.unique(np.concatenate(frequent))})
     return run
 
 
@@ -147,10 +189,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10, shard
     Returns lang, phrase (words joined by spaces), n.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
-    # Input partitions are dealt to the shards, so each task combines what it counts.
-    mined = texts.mapInArrow(_mine(longest), "phrase long, n long").withColumn("shard", F.spark_partition_id() % shards)
-    local = -(-support // shards)
-    candidates = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= local).select("phrase").checkpoint()
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET
+    # Input partitions are dealt to the shards, so each block belongs to one.
+    mined = texts.mapInArrow(_mine(longest, buckets), "bucket long, phrases binary, counts binary").withColumn(
+        "shard", F.spark_partition_id() % shards)
+    candidates = mined.groupBy("bucket").applyInArrow(_frequent_in_shards(-(-support // shards)), "phrase long").checkpoint()
     shared = docs.sparkSession.sparkContext.broadcast(candidate_filter(candidates))
     counted = texts.mapInArrow(_count(shared, longest), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
