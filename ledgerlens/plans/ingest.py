@@ -1,11 +1,13 @@
-"""Ingestion jobs: the CSV inbox and exported spreadsheet rows."""
+"""Ingestion jobs: the CSV inbox, exported spreadsheet rows, and metrics of both together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.metrics import registry_metric_values
 from ledgerlens.session import shared_folder
 from ledgerlens.sources.ingest import InboxIngest
+from ledgerlens.sources.ledger import imported_ledger
 from ledgerlens.sources.sheets import normalize_sheet, rows_to_table
 from ledgerlens.sources.tables import read_table
 
@@ -23,3 +25,8 @@ def ingest_sheet_exports(spark: SparkSession, root: str) -> DataFrame:
     path = shared_folder(spark, "sheet_ledger")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def imports_to_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """All registry metrics of each tenant, from its uploaded CSV files and exported spreadsheets as one ledger."""
+    return registry_metric_values(imported_ledger(ingest_csv_uploads(spark, root), ingest_sheet_exports(spark, root)))

@@ -42,3 +42,8 @@ def top_churn_risks(spark: SparkSession, root: str) -> DataFrame:
 def churn_risk_bands(spark: SparkSession, root: str) -> DataFrame:
     """Customers and current MRR per tenant in the high, medium and low risk bands."""
     return r.churn_risk_bands(_payments(spark, root))
+
+
+def churn_score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant, past month and risk band: customers scored at the month's end, and how many churned in the next month."""
+    return r.monthly_churn_backtest(_payments(spark, root))

@@ -27,9 +27,10 @@ LEDGER_COLUMNS = {
 }
 ALL_COLUMNS = (*LEDGER_COLUMNS, "status", "support_ticket_text", "payment_status", "plan_type", "acquisition_channel",
                "region", "category", "product_name")
-# A record: characters up to a line break that is not inside quotes. A cell: what follows a comma.
-_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
-_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A record: characters up to a line break that is not inside quotes. A quote opens a cell only at
+# the cell's start; elsewhere, as in a 5" pipe, it is a character like any other. A cell: what follows a comma.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")++'
+_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 OUTPUT_SCHEMA = ("file_id bigint, line_number int, tenant_id string, user_id bigint, date date, "
                  "revenue decimal(18,2), status string, last_activity_date date, "
@@ -47,7 +48,8 @@ def _iso_date(c: Column) -> Column:
 
 
 def _decimal(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), c.cast("decimal(18,2)"))
+    """A plain decimal number; null for anything else and for amounts too large for the ledger."""
+    return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), c.try_cast("decimal(18,2)"))
 
 
 def header_cell(name: str) -> Column:
@@ -93,8 +95,9 @@ def split_files(raw_files: DataFrame) -> DataFrame:
         "file_id", "tenant_id", "path", "header", (F.col("at") + 1).alias("line_number"), cells_of(F.col("record")).alias("cells"))
 
 
-def read_inbox(raw_files: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Conform an inbox of CSV files.
+def read_inbox(raw_files: DataFrame, columns: Sequence[str] = CSV_COLUMNS,
+               keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Conform an inbox of CSV files. ``keep`` names further columns of each line, such as its ``path``.
 
     Returns ``(rows, rejected, quarantined)``: conformed ledger rows of accepted
     files; rejected files with a reason (not ``.csv``, or a required column
@@ -108,7 +111,7 @@ def read_inbox(raw_files: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> tu
         "file_id", F.concat(F.lit("missing column: "), F.array_join("missing", ", ")).alias("reason"))
     data = records.filter((F.size("missing") == 0) & F.col("line_number").isNotNull())
 
-    conformed = data.select("file_id", "line_number", "tenant_id", *conform_cells(columns))
+    conformed = data.select("file_id", "line_number", "tenant_id", *keep, *conform_cells(columns))
     good = F.col("user_id").isNotNull() & F.col("date").isNotNull()
     rows = conformed.filter(good)
     quarantined = conformed.filter(~good).select(
@@ -130,10 +133,12 @@ def files_as_inbox(files: DataFrame) -> DataFrame:
 
 def read_ledger_csv(spark, path: str) -> DataFrame:
     """Ledger rows of every ``.csv`` file under ``path`` (each file with its own
-    header), with all ledger columns. Lines lacking a customer id or date are left out."""
+    header), with all ledger columns and the ``path`` and ``line_number`` they come from.
+    Lines lacking a customer id or date are left out."""
     files = (spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
                   .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
-    rows, _, _ = read_inbox(files_as_inbox(files), [c for c in ALL_COLUMNS if c not in ("row_id", "upload_id")])
+    rows, _, _ = read_inbox(files_as_inbox(files), [c for c in ALL_COLUMNS if c not in ("row_id", "upload_id")],
+                            keep=["path"])
     return rows
 
 
