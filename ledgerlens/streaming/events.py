@@ -1,27 +1,28 @@
-"""Streaming product-usage metrics from the app-event stream.
-
-Events arrive in arrival order (``received_at``). An event is accepted when it
-has a user and arrives at most two days after it happened; duplicate deliveries
-(same ``event_id``) count once. Because accepted events are at most two days
-late, a day (or a session) can no longer change once the arrival clock has
-passed its end by two days; only events of still-open days or sessions are
-kept as state, so the state stays a few days wide however long the stream runs.
+"""Product-usage metrics from the app-event stream, on Spark's own stream state.
+
+An event is accepted when it has a user and arrives at most two days after it
+happened; duplicate deliveries (same ``event_id``) count once. The watermark
+follows the latest event time by a little more than that, so it never passes an
+accepted event. Days and sessions are written once, when the watermark has
+passed them; only open ones are kept as state, however long the stream runs.
+
+A stream that ends leaves its last days and sessions open. A replay of a complete
+source is closed by one event of a much later time: it moves the watermark, and
+its own day stays open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.engagement import SESSION_GAP_SECONDS, user_sessions
-from ledgerlens.streaming.state import BatchStore
-
 BY = ("tenant_id",)
 LATE_LIMIT = "2 days"
-EVENT_SCHEMA = ("event_id bigint, tenant_id string, user_id bigint, ts timestamp, "
-                "received_at timestamp, event_type string, feature string, platform string, props string")
+#: How far the watermark stays behind. The day beyond the limit is for servers that deliver slightly out of order.
+WATERMARK_DELAY = "3 days"
+SESSION_GAP = "30 minutes"
 
 
 def accepted_events(events: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
@@ -29,98 +30,38 @@ def accepted_events(events: DataFrame, late_limit: str = LATE_LIMIT) -> DataFram
                          & (F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {late_limit}")))
 
 
-def _clock(batch: DataFrame, previous: str | None) -> str | None:
-    top = batch.agg(F.max("received_at").cast("string").alias("c")).first()["c"]
-    return max(x for x in (top, previous) if x is not None) if (top or previous) else None
-
-
-class DailyActiveUsersStream:
-    """Daily active users and distinct events per tenant and day, upserted each batch."""
-
-    SCHEMAS = {
-        "open_events": "tenant_id string, day date, user_id bigint, event_id bigint",
-        "days": "tenant_id string, day date, dau bigint, events bigint",
-    }
-
-    def __init__(self, spark: SparkSession, state_path: str, by: Sequence[str] = BY):
-        self.store = BatchStore(spark, state_path, self.SCHEMAS)
-        self.by = list(by)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.last_batch():
-            return
-        by = self.by
-        clock = _clock(batch, self.store.meta().get("clock"))
-        acc = (accepted_events(batch).dropDuplicates(["event_id"])
-               .select(*by, F.to_date("ts").alias("day"), "user_id", "event_id"))
-        open_events = self.store.read("open_events")
-        new = acc.join(open_events.select("event_id"), "event_id", "left_anti")
-        pool = open_events.unionByName(new).cache()
-        touched = new.select(*by, "day").distinct()
-        counts = (pool.join(touched, [*by, "day"], "left_semi").groupBy(*by, "day")
-                      .agg(F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")))
-        days = self.store.read("days").join(touched, [*by, "day"], "left_anti").unionByName(counts)
-        # A day is final once the arrival clock is past its end plus the lateness limit.
-        still_open = F.to_timestamp(F.date_add("day", 1)) + F.expr(f"INTERVAL {LATE_LIMIT}") \
-            >= F.to_timestamp(F.lit(clock))
-        keep = pool.filter(still_open) if clock else pool
-        self.store.commit(batch_id, replace={"open_events": keep, "days": days}, meta={"clock": clock})
-        pool.unpersist()
-
-    def result(self) -> DataFrame:
-        return self.store.read("days")
-
-
-class UserSessionsStream:
-    """Sessions emitted once closed: no accepted event can still extend them."""
-
-    SCHEMAS = {
-        "open_events": "tenant_id string, user_id bigint, event_id bigint, ts timestamp",
-        "sessions": "tenant_id string, user_id bigint, session_start timestamp, "
-                    "session_end timestamp, n_events bigint",
-    }
-
-    def __init__(self, spark: SparkSession, state_path: str, by: Sequence[str] = BY,
-                 gap_seconds: int = SESSION_GAP_SECONDS):
-        self.store = BatchStore(spark, state_path, self.SCHEMAS)
-        self.by, self.gap = list(by), gap_seconds
-
-    def _step(self, batch: DataFrame | None, batch_id: int, final: bool) -> None:
-        by = self.by
-        open_events = self.store.read("open_events")
-        clock = self.store.meta().get("clock")
-        pool = open_events
-        if batch is not None:
-            clock = _clock(batch, clock)
-            acc = (accepted_events(batch).dropDuplicates(["event_id"])
-                   .select(*by, "user_id", "event_id", "ts"))
-            pool = open_events.unionByName(acc.join(open_events.select("event_id"), "event_id", "left_anti"))
-        pool = pool.cache()
-        sessions = user_sessions(pool, by, self.gap) \
-            .select(*by, "user_id", "session_start", "session_end", "n_events")
-        if final or clock is None:
-            closed = sessions
-        else:
-            horizon = F.to_timestamp(F.lit(clock)) - F.expr(f"INTERVAL {LATE_LIMIT}") \
-                - F.expr(f"INTERVAL {self.gap} SECONDS")
-            closed = sessions.filter(F.col("session_end") < horizon)
-        cut = closed.groupBy(*by, "user_id").agg(F.max("session_end").alias("_cut"))
-        keep = (pool.join(cut, [*by, "user_id"], "left")
-                    .filter(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))).drop("_cut"))
-        self.store.commit(batch_id, replace={"open_events": keep}, append={"sessions": closed},
-                          meta={"clock": clock})
-        pool.unpersist()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.store.last_batch():
-            self._step(batch, batch_id, final=False)
-
-    def finish(self) -> None:
-        """Close every open session: the source is known to be complete."""
-        self._step(None, self.store.last_batch() + 1, final=True)
-
-    def result(self) -> DataFrame:
-        return self.store.read("sessions")
+def accepted_once(events: DataFrame) -> DataFrame:
+    """Accepted events of a stream, each ``event_id`` once."""
+    return accepted_events(events.withWatermark("ts", WATERMARK_DELAY)).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def daily_active_users(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Distinct users and events per group and UTC day, each day once it is final.
+
+    Users are grouped by day first and then counted, so no task holds the user
+    set of a large tenant.
+    """
+    users = accepted_once(events).groupBy(*by, "user_id", F.window("ts", "1 day").alias("day")).agg(F.count("*").alias("events"))
+    days = users.groupBy(*by, F.window("day", "1 day").alias("day")).agg(F.count("*").alias("dau"), F.sum("events").alias("events"))
+    return days.select(*by, F.to_date("day.start").alias("day"), "dau", "events")
+
+
+def user_sessions(events: DataFrame, by: Sequence[str] = BY, gap: str = SESSION_GAP) -> DataFrame:
+    """Sessions of each user, each once no accepted event can extend it: events no further apart than ``gap``."""
+    sessions = accepted_once(events).groupBy(*by, "user_id", F.session_window("ts", gap).alias("session")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("n_events"))
+    return sessions.drop("session")
+
+
+def append_available(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream's finished rows to the table at ``path`` until nothing new is available.
+
+    Restarted with the same checkpoint, it goes on after the last finished batch;
+    a batch that a stop cut off is written again in full and counts once.
+    """
+    query = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).format("parquet").start(path)
+    query.awaitTermination()
 
 
 def run_available(source: DataFrame, sink, checkpoint: str) -> None:

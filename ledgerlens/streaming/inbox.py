@@ -2,8 +2,8 @@
 
 Files are independent, so there is no state beyond the stream's own record of
 which files it has read: each micro-batch conforms its new files and appends one
-snapshot per file. The batch's part becomes visible only with its commit, and a
-re-run of a committed batch is skipped, so every file yields one snapshot even
+snapshot per accepted file. The batch's part becomes visible only with its commit, and a
+re-run of a committed batch is skipped, so every accepted file yields one snapshot even
 across restarts.
 """
 
@@ -38,15 +38,15 @@ def inbox_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def conform_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ledger rows and upload records of a set of inbox files."""
+    """Ledger rows and upload records of the accepted ones of a set of inbox files."""
     raw = files.select(F.xxhash64("path").alias("file_id"),
                        F.regexp_extract("path", r"tenant_id=([^/]+)/", 1).alias("tenant_id"),
                        "path", "body", "received_at")
-    rows, _, _ = read_inbox(raw)
+    rows, rejected, _ = read_inbox(raw, [c for c in LEDGER_TYPES if c not in ("row_id", "upload_id", "tenant_id")])
     rows = rows.withColumn("upload_id", F.col("file_id")).withColumn("row_id", F.col("line_number").cast("bigint"))
     ledger = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
                            for c, t in LEDGER_TYPES.items()])
-    uploads = raw.select(F.col("file_id").alias("upload_id"), "tenant_id",
+    uploads = raw.join(rejected, "file_id", "left_anti").select(F.col("file_id").alias("upload_id"), "tenant_id",
                          F.regexp_extract("path", r"([^/]+)$", 1).alias("filename"),
                          F.col("received_at").alias("uploaded_at"))
     return ledger, uploads
