@@ -147,7 +147,9 @@ def textbook_revenue_retention(ledger: DataFrame, by: Sequence[str] = BY) -> Dat
                    .agg(F.count(F.lit(1)).alias("opening_customers"),
                         F.count_if(~F.col("_stays")).alias("churned_customers")))
     o = F.nullif(F.col("opening"), F.lit(0.0))
-    return (moves.join(logos, [*by, "month_start"])
+    first = moves.groupBy(*by).agg(F.min("month_start").alias("_first_month"))
+    after_first = moves.join(first, list(by)).filter(F.col("month_start") > F.col("_first_month"))
+    return (after_first.join(logos, [*by, "month_start"], "left")
                  .select(*by, "month_start", "opening",
                          (F.lit(100.0) * (o + F.col("expansion") - F.col("contraction") - F.col("churned")) / o)
                          .alias("net_revenue_retention"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, guarded_pct, money_sum
 from ledgerlens.operators.ledger import BY, is_active, ledger_rows, revenue_or_zero
-from ledgerlens.plans.broadcast import small_side
 
 FUNNEL = ("lead", "mql", "sql", "closed_won")
 
@@ -24,25 +23,20 @@ def lead_funnel(stages: DataFrame, by: Sequence[str] = BY,
                 funnel: Sequence[str] = FUNNEL) -> DataFrame:
     """Leads reaching each stage in order and the pass rate from the stage before.
 
-    A stage counts at its earliest time at or after the previous stage's. Stage
-    times are found one stage at a time: the rows of a stage are joined to each
-    lead's previous-stage time (one row per lead; broadcast when small) and
-    reduced with a partial-then-final ``min``, so no lead's rows are gathered
-    into one place however many there are.
+    A stage counts at its earliest time at or after the previous stage's. All
+    stage times of a lead come from windows over the same lead, so the rows are
+    shuffled once; a lead with very many rows spills to disk.
     """
-    timed = clean_stages(stages)
-    s = timed.filter(F.col("stage").isin(*funnel)).select(*by, "lead_id", "stage", "ts")
-    keys = [*by, "lead_id"]
-    reached = None
+    lead = Window.partitionBy(*by, "lead_id")
+    timed = clean_stages(stages).select(*by, "lead_id", "stage", "ts")
     for i, stage in enumerate(funnel):
-        rows = s.filter(F.col("stage") == stage)
-        if reached is not None:
-            rows = rows.join(small_side(reached), keys).filter(F.col("ts") >= F.col("_t"))
-        reached = rows.groupBy(*keys).agg(F.min("ts").alias("_t"))
-        counts = reached.groupBy(*by).agg(F.count(F.lit(1)).alias(f"_n{i}"))
-        totals = counts if i == 0 else totals.join(counts, list(by), "left")
-    tenants = timed.select(*by).distinct()
-    counts = tenants.join(totals, list(by), "left").fillna(0, [f"_n{i}" for i in range(len(funnel))])
+        counts = F.col("stage") == stage
+        if i:
+            counts = counts & (F.col("ts") >= F.col(f"_t{i - 1}"))
+        timed = timed.withColumn(f"_t{i}", F.min(F.when(counts, F.col("ts"))).over(lead))
+    steps = range(len(funnel))
+    leads = timed.groupBy(*by, "lead_id").agg(*[F.max(f"_t{i}").alias(f"_t{i}") for i in steps])
+    counts = leads.groupBy(*by).agg(*[F.count(f"_t{i}").alias(f"_n{i}") for i in steps])
     entries = []
     for i, stage in enumerate(funnel):
         n = F.col(f"_n{i}")

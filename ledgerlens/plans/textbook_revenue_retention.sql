@@ -13,9 +13,10 @@ x AS (SELECT tenant_id, month, CAST(sum(pm) AS DOUBLE) AS opening,
         CAST(sum(pm) FILTER (WHERE cm IS NULL) AS DOUBLE) AS churned,
         count(*) AS opening_customers, count(*) FILTER (WHERE cm IS NULL) AS churned_customers
       FROM prevs GROUP BY ALL)
-SELECT tenant_id, month AS month_start, opening,
+SELECT tenant_id, month AS month_start, coalesce(opening, 0) AS opening,
   100.0 * (opening + coalesce(expansion, 0) - coalesce(contraction, 0) - coalesce(churned, 0)) / nullif(opening, 0) AS net_revenue_retention,
   100.0 * (opening - coalesce(contraction, 0) - coalesce(churned, 0)) / nullif(opening, 0) AS gross_revenue_retention,
-  CAST(opening_customers AS BIGINT) AS opening_customers, CAST(churned_customers AS BIGINT) AS churned_customers,
-  100.0 * churned_customers / opening_customers AS logo_churn_rate
-FROM x
+  CAST(coalesce(opening_customers, 0) AS BIGINT) AS opening_customers,
+  CAST(coalesce(churned_customers, 0) AS BIGINT) AS churned_customers,
+  coalesce(100.0 * churned_customers / opening_customers, 0) AS logo_churn_rate
+FROM sp JOIN b USING (tenant_id) LEFT JOIN x USING (tenant_id, month) WHERE month > lo

@@ -42,3 +42,11 @@ def test_top_k_limits_before_the_shuffle(spark, data_dir, job):
 def test_metric_rollup_needs_no_expand(spark, data_dir):
     plan = _plan(metrics.user_status_counts(spark, os.path.join(data_dir, "sf0.001")))
     assert "Expand" not in plan
+
+
+def test_funnel_shuffles_leads_once_and_starts_no_job(spark, data_dir):
+    before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    df = marketing.lead_funnel(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(df)
+    assert spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() <= before + 1  # reading the table's schema
+    assert plan.count("Join") == 0 and plan.count("Exchange hashpartitioning(tenant_id") == 2
