@@ -77,6 +77,17 @@ def metric_cards(values: DataFrame, deltas: DataFrame, by: Sequence[str] = ("ten
                         delta_text.alias("display_delta"))
 
 
+def custom_metric_cards(snapshots: DataFrame, by: Sequence[str] = ("tenant_id",)) -> DataFrame:
+    """A card for each custom metric of a snapshot, like those of ``metric_cards``. Custom metrics have no unit
+    and no change to an earlier month; one that can't be computed shows a dash."""
+    rows = snapshots.select(*by, F.inline("custom_metrics"))
+    return rows.select(*by, F.col("metric_key").alias("metric_id"), "name", F.lit("custom").alias("category"),
+                       F.lit("").alias("icon"), F.lit("").alias("unit"), "value",
+                       F.when(F.col("value").isNull(), "unavailable").otherwise("measured").alias("basis"),
+                       F.lit(0.0).alias("delta_pct"), F.lit("flat").alias("direction"),
+                       F.coalesce(_fmt(F.col("value"), 1), F.lit("—")).alias("display_value"), F.lit("—").alias("display_delta"))
+
+
 def shared_metric_listing(accounts: DataFrame) -> DataFrame:
     """For every viewer tenant, other tenants' public specs, flagged where the
     viewer already has a spec of exactly that name.
