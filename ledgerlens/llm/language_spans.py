@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,8 @@ SCRIPTS = {0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armeni
 STARTS = np.array(list(SCRIPTS), dtype=np.uint32)
 NAMES = sorted(set(SCRIPTS.values()))
 SCRIPT_OF_RANGE = np.array([NAMES.index(name) for name in SCRIPTS.values()])
-LETTER = np.array([chr(c).isalpha() for c in range(0x3100)])
+#: Whether each code point is a letter.
+LETTER = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), dtype=bool)
 #: Characters handled at once, which bounds a task's memory.
 SLICE = 2_000_000
 
@@ -40,10 +42,9 @@ class Words(NamedTuple):
 def letters_to_words(texts: list[str]) -> Words:
     """Split texts into words (runs of letters) and hash each letter with the two before it in its word."""
     codes = np.frombuffer("\n".join(texts).lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    is_letter = np.where(codes < len(LETTER), LETTER[np.minimum(codes, len(LETTER) - 1)], codes < 0xFFF0)
     # Lower-casing may change a text's length, so the texts are told apart by their own lower-case lengths.
     ends = np.cumsum([len(t.lower()) + 1 for t in texts])
-    where = np.flatnonzero(is_letter)
+    where = np.flatnonzero(LETTER[codes])
     if not len(where):
         return Words(*[np.zeros(0, dtype=np.int64)] * 4)
     first = np.r_[True, np.diff(where) > 1]

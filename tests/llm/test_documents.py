@@ -166,6 +166,12 @@ def test_languages_and_their_spans(spark):
     assert got[4].score == 0 and 0.5 < got[3].score < 1
 
 
+def test_only_letters_make_a_language():
+    texts = ["！！，，", "１２", "", "\U00020000\U00020001", "a"]
+    words = language_spans.letters_to_words(texts)
+    assert sorted(set(words.texts.tolist())) == [3, 4]
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotation(spark):
     """The abusive term is an invented word."""
     lexicon = toxicity.Lexicon(["grumblex"], {"grumbles"})
