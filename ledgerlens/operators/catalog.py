@@ -13,7 +13,7 @@ from ledgerlens.plans.broadcast import small_side
 
 
 def describe_metrics(values: DataFrame, category: str | None = None) -> DataFrame:
-    """Attach registry name, description, category, icon and unit to metric
+    """Attach registry name, category, icon and unit to metric
     rows (keyed by ``metric_id``), optionally keeping one category.
 
     The registry is a fixed 67-row table, so it is always broadcast.
