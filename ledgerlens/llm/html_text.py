@@ -32,7 +32,12 @@ COMMENT = re.compile(r"/\*.*?(\*/|\Z)", re.S)
 BRACE = re.compile(r"([^{}]*)([{}])")
 #: Media queries that no screen meets: those for another medium, and those that exclude screens.
 OFF_SCREEN = re.compile(r"(only\s+)?(?!(screen|all|only|not)\b)[a-z-]+\b.*|not\s+(screen|all)", re.I | re.S)
+#: A selector for one element by its tag, classes and id, and the parts of it.
+COMPOUND, PART = re.compile(r"[\w-]*([.#][\w-]+)*"), re.compile(r"[.#]?[\w-]+")
 SPACES = re.compile(r"[ \t\n\r\f]+")
+NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})(?![0-9])")
+#: Elements nested deeper than this become siblings, as in browsers, so that broken pages take no longer than others.
+DEEPEST = 512
 #: Table columns up to this width are padded so that their cells align.
 ALIGNED_WIDTH = 60
 
@@ -42,9 +47,9 @@ def on_screen(media: str) -> bool:
     return not media.strip() or any(not OFF_SCREEN.fullmatch(query.strip()) for query in media.split(","))
 
 
-def hiding_selectors(css: str) -> set[str]:
-    """Selectors of the rules that hide elements on screens."""
-    found: set[str] = set()
+def hiding_selectors(css: str) -> set[frozenset[str]]:
+    """Selectors of the rules that hide elements on screens, each as the tag, .class and #id parts that an element must have."""
+    found: set[frozenset[str]] = set()
     blocks: list[tuple[str, bool]] = []  # what stands before each open block, and whether it applies
     for text, brace in BRACE.findall(COMMENT.sub(" ", css)):
         if brace == "{":
@@ -54,7 +59,8 @@ def hiding_selectors(css: str) -> set[str]:
         elif blocks:
             head, applies = blocks.pop()
             if applies and HIDING.search(text):
-                found |= {name.strip() for name in head.split(",")}
+                found |= {frozenset(part if part[0] in ".#" else part.lower() for part in PART.findall(name))
+                          for name in map(str.strip, head.split(",")) if name and COMPOUND.fullmatch(name)}
     return found
 
 
@@ -64,9 +70,10 @@ class Flow:
     def __init__(self):
         self.parts: list[str] = []
         self.gap, self.space = 0, False
+        self.in_lines = False  # whether the text before is preformatted and of the same block
 
     def block(self, lines: int) -> None:
-        self.gap, self.space = max(self.gap, lines), False
+        self.gap, self.space, self.in_lines = max(self.gap, lines), False, False
 
     def write(self, text: str) -> None:
         if self.parts:
@@ -81,6 +88,17 @@ class Flow:
             self.write(text.strip(" "))
         self.space |= text[-1:] == " "
 
+    def preformatted(self, data: str) -> None:
+        """Keep white space; line breaks at the ends of a block count as its gap."""
+        lines = data.replace("\r\n", "\n")
+        text = lines.lstrip("\n")
+        breaks = len(lines) - len(text)
+        self.gap = self.gap + breaks if self.in_lines else max(self.gap, breaks)
+        self.in_lines = True
+        if text:
+            self.write(text.rstrip("\n"))
+            self.gap = len(text) - len(text.rstrip("\n"))
+
     def text(self) -> str:
         return "".join(self.parts)
 
@@ -95,14 +113,26 @@ class PageText(HTMLParser):
         self.flows = [Flow()]
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []  # next number of each open list, None for bullets
-        self.hiding_rules: set[str] = set()
+        self.hiding_rules: dict[str, set[frozenset[str]]] = {}  # by one of the parts of each
         self.style_applies = True  # whether the last style sheet is for screens
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections are comments up to the next ``>`` or the end of the page, whatever their keyword."""
+        if self.rawdata.startswith("<![", i):
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+        return super().parse_html_declaration(i)
+
+    def is_hidden(self, tag: str, given: dict[str, str]) -> bool:
+        if tag in UNSEEN or "hidden" in given or HIDING.search(given.get("style", "")):
+            return True
+        parts = {tag, f"#{given.get('id', '')}", *(f".{c}" for c in given.get("class", "").split())} if self.hiding_rules else ()
+        return any(rule <= parts for part in parts for rule in self.hiding_rules.get(part, ()))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_PARTS:
             self.end_head()
         ends, behind = IMPLIED_ENDS.get(tag, ({"p"}, SCOPES) if tag in BLOCKS else (set(), set()))
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in range(len(self.open) - 1 if ends else -1, -1, -1):
             if self.open[depth] in behind:
                 break
             if self.open[depth] in ends:
@@ -110,12 +140,14 @@ class PageText(HTMLParser):
                 if tag not in ("tr", "thead", "tbody", "tfoot"):
                     break
         given = {k: v or "" for k, v in attrs}
-        names = {f".{c}" for c in given.get("class", "").split()} | {f"#{given.get('id', '')}"}
-        hidden = (tag in UNSEEN or "hidden" in given or HIDING.search(given.get("style", "")) is not None
-                  or not self.hiding_rules.isdisjoint(names))
+        hidden = self.is_hidden(tag, given)
         if tag == "style":
             self.style_applies = on_screen(given.get("media", ""))
         if tag not in VOID:
+            if len(self.open) == DEEPEST:
+                if self.hidden_from == DEEPEST - 1:
+                    return
+                self.end(DEEPEST - 1)
             self.open.append(tag)
             if hidden and self.hidden_from is None:
                 self.hidden_from = len(self.open) - 1
@@ -127,8 +159,8 @@ class PageText(HTMLParser):
         elif tag in BLOCKS:
             flow.block(2 if tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists) else 1)
         if tag in ("ul", "ol"):
-            start = given.get("start", "1")
-            self.lists.append((int(start) if start.isdecimal() else 1) if tag == "ol" else None)
+            start = NUMBER.match(given.get("start", ""))
+            self.lists.append((int(start[1]) if start else 1) if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
             if number is not None:
@@ -193,11 +225,12 @@ class PageText(HTMLParser):
             self.end_head()
         if self.open and self.open[-1] == "style":
             if self.style_applies:
-                self.hiding_rules |= hiding_selectors(data)
+                for rule in hiding_selectors(data):
+                    self.hiding_rules.setdefault(min(rule), set()).add(rule)
         elif self.hidden_from is not None:
             return
-        elif "pre" in self.open and data.strip():
-            self.flows[-1].write(data.strip("\n"))
+        elif "pre" in self.open:
+            self.flows[-1].preformatted(data)
         else:
             self.flows[-1].inline(data)
 

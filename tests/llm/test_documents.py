@@ -152,6 +152,35 @@ def test_benchmark_passages_with_replaced_words(spark, empty):
     assert benchmark_overlap.find_overlaps(empty, bench).count() == 0
 
 
+def test_most_passages_with_a_fifth_of_the_words_replaced_are_found(spark):
+    rng = random.Random(9)
+    items = {i: [rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(20)] for i in range(300)}
+    rows = []
+    for i, words in items.items():
+        changed = set(rng.sample(range(20), 4))
+        rows.append((i, sentence(rng, 15) + " " + " ".join("new" if k in changed else w for k, w in enumerate(words))))
+    middle = [rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(59)]
+    items |= {900: middle, 901: ["Exact", "copy", "of", "five", "words"], 902: middle[:4]}
+    rows += [(900, " ".join([*middle[:20], *["x"] * 19, *middle[39:]])), (901, "an exact copy of five words"),
+             (902, " ".join(middle[:4])), (903, "an exact copy of four words")]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = benchmark_overlap.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    pairs = {(r.doc_id, r.item_id): r for r in found}
+    assert all(a == b for a, b in pairs) and sum(a < 300 for a, _ in pairs) >= 280
+    assert {a for a, _ in pairs if a >= 300} == {900, 901}
+    assert (pairs[900, 900].n_words, pairs[900, 900].n_equal) == (20, 20) and pairs[901, 901].doc_start == 1
+
+
+def test_best_stretch_matches_all_stretches(spark):
+    rng = random.Random(10)
+    rows = [([1] * n, [rng.choice((1, 1, 1, 0, None)) for _ in range(n)]) for n in range(5, 45) for _ in range(4)]
+    got = spark.createDataFrame(rows, "a array<int>, b array<int>").select("b", benchmark_overlap.best_stretch("a", "b").alias("s"))
+    for b, s in got.collect():
+        found = [(b[i:j].count(1), i - j) for i in range(len(b)) for j in range(i + 1, len(b) + 1) if b[i] == b[j - 1] == 1
+                 and b[i:j].count(1) >= 0.75 * (j - i) and (j - i >= 13 or b[i:j].count(1) >= 0.75 * len(b))]
+        assert (s and (s.n_equal, s.n_less)) == max(found, default=None)
+
+
 def test_languages_and_their_spans(spark):
     """Two invented languages."""
     rng = random.Random(4)
@@ -213,6 +242,31 @@ def test_page_text_hidden_in_print_only():
     assert html_text.visible_text(page.format(" media=print", hide)) == "one\n\ntwo"
 
 
+def test_page_text_of_broken_markup():
+    text = html_text.visible_text
+    assert text("<p>a<![foo[x]]>b") == "ab" and text("<p>a</p><![ ") == "a" and text("a<![CDATA[x]]>b") == "ab"
+    assert text(f"<ol start={'9' * 5000}><li>a</ol>") == "1. a" and text("<ol start=-3><li>a<li>b</ol>") == "-3. a\n-2. b"
+    for deep in ("<b>", "<div>", "<ul><li>", "<table><td>", "<i></b>"):
+        assert text(deep * 20_000 + "end").endswith("end")
+    rng = random.Random(2)
+    parts = ["<", ">", "<!", "<![", "]]>", "<!--", "-->", "</", "&#", "&#99999999999;", "\n", " ", "a", "=", '"', "<pre>", "<style>",
+             *(f"<{end}{tag}{rest}" for tag in "p li ol ul table tr td th caption pre div select option head body style b br".split()
+               for end in ("", "/") for rest in (">", " hidden>", "/>", " style='display:none'>"))]
+    for _ in range(3000):
+        text("".join(rng.choice(parts) for _ in range(rng.randint(1, 40))))
+
+
+def test_page_text_keeps_lines_of_preformatted_text():
+    text = html_text.visible_text
+    assert text("<p>x</p><pre>\nline1\n<b>line2</b>\n\n  <i>a</i> <i>b</i>\n</pre>y") == "x\n\nline1\nline2\n\n  a b\n\ny"
+
+
+def test_page_text_hidden_by_tag_and_class():
+    page = "<style>p.ad, DIV#x.y {{display:none}} ul li {{display:none}}</style>{}"
+    for body, seen in {"<p class='big ad'>a": "", "<div class=ad>a": "a", "<div id=x class=y>a": "", "<div id=x>a": "a"}.items():
+        assert html_text.visible_text(page.format(body)) == seen
+
+
 def test_attention_scores_each_token_once():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, 5, 4000)
