@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import ascii_words, documents
+from ledgerlens.llm.corpus import ascii_words, documents, let
 from ledgerlens.sources.tables import read_table
 
 #: Word positions that count; words at the others may differ. Of passages of 15 to 40 words with a fifth of the words
@@ -23,11 +23,6 @@ def word_hashes() -> Column:
     return F.transform(ascii_words(), lambda word: F.xxhash64(word))
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
-    return f"get(transform(array({value}), {name} -> {body}), 0)"
-
-
 def seeds(words: str, masks: tuple[str, ...]) -> Column:
     """Seeds (at, seed) of the array column ``words``: for each mask, one at every position where it fits."""
     parts = []

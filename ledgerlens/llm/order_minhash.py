@@ -5,55 +5,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import documents, next_ids, text_or_empty
+from ledgerlens.llm.corpus import documents, let, next_ids, text_or_empty
 
-#: Words per shingle, shingles per tuple and tuples per fingerprint.
-SHINGLE, TUPLE, TUPLES = 3, 2, 64
+#: Words per shingle, and the number of tuples of two shingles in a fingerprint, as a power of two.
+SHINGLE, LEVELS = 3, 6
+#: A numbered shingle is one number: 31 bits of its hash above 31 bits of its place in the text.
+PLACE = (1 << 31) - 1
 
 
-def shingle_hashes() -> Column:
-    """Hashes of the shingles of a text in text order; a shorter text is one shingle, an empty one has none."""
-    parts = ", ".join(f"get(w, i + {k})" for k in range(SHINGLE))
-    return F.expr(f"if(size(w) = 0, array(), transform(sequence(0, greatest(size(w) - {SHINGLE}, 0)), "
-                  f"i -> xxhash64({parts})))")
-
-
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Fingerprint of every text: columns ``keys`` (unique per row) and ``tuples``, an array of hashes.
+def fingerprint(text: str) -> Column:
+    """Order MinHash of the text column ``text``: an array of tuple hashes; null for a null, empty or blank text.
 
-    Each shingle gets its number of occurrence in the text, so repeats stay apart.
-    The numbered shingles are dealt by hash to ``TUPLES * TUPLE`` slots, each slot
-    keeps its minimum, and the minima of one tuple are hashed in text order. Slots
-    without a shingle count as 0; an empty or blank text gives only nulls.
-
-    Rows of one text stay in one partition if ``texts`` is partitioned by some of
-    ``keys``, so that nothing is shuffled here.
+    Each shingle of three words gets its number of occurrence in the text, so repeats stay apart. Hash function ``j``
+    orders the numbered shingles by their hash with ``j`` added bit by bit (XOR) to its first bits. Of each function, the
+    two least shingles of the whole text are hashed in text order. Those of one function are neighbours in the sorted
+    hashes, so a text is sorted once for all functions. A text of fewer than three words is one shingle, and the
+    tuples of a single shingle hold it alone.
     """
-    words = texts.select(*keys, F.filter(F.split("text", r"\s+"), lambda x: x != "").alias("w"))
-    placed = words.select(*keys, F.posexplode(shingle_hashes()).alias("at", "shingle"))
-    by = ", ".join(keys)
-    numbered = placed.select(*keys, "at", F.expr(
-        f"xxhash64(shingle, row_number() OVER (PARTITION BY {by}, shingle ORDER BY at))").alias("h"))
-    # 31 bits of hash above 31 bits of position: the least number is the least hash.
-    slots = numbered.groupBy(*keys, F.pmod("h", F.lit(TUPLES * TUPLE)).cast("int").alias("slot")).agg(
-        F.min(F.shiftleft(F.shiftrightunsigned("h", 33), 32) + F.col("at")).alias("least"))
-    pairs = slots.groupBy(*keys, F.expr(f"slot DIV {TUPLE}").cast("int").alias("tuple")).agg(
-        F.expr("hash(min(struct(least & 4294967295L AS at, shiftright(least, 32) AS h)).h, "
-               "max(struct(least & 4294967295L AS at, shiftright(least, 32) AS h)).h)").alias("value"))
-    return pairs.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("tuple", "value"))).alias("m")).select(
-        *keys, F.expr(f"transform(sequence(0, {TUPLES - 1}), i -> m[i])").alias("tuples"))
+    slots, first = 1 << LEVELS, 31 + 31 - LEVELS
+    parts = ", ".join(f"get(w, i + {k})" for k in range(SHINGLE))
+    words = f"filter(split({text}, '\\\\s+'), x -> x != '')"
+    placed = (f"sort_array(transform(sequence(0, greatest(size(w) - {SHINGLE}, 0)), "
+              f"i -> (xxhash64({parts}) & {PLACE << 31}L) | i))")
+    # How often a shingle stood before: equal neighbours are counted up to 1, 2, 4 and so on, as far as any has so many.
+    repeats = let("r", f"transform(s, (x, i) -> if(shiftright(x, 31) = shiftright(get(s, i - 1), 31), 1, 0))",
+                  "aggregate(sequence(0, 30), r, (r, k) -> if(array_max(r) < shiftleft(1, k), r, "
+                  "transform(r, (n, i) -> if(n = shiftleft(1, k), n + get(r, i - n), n))))")
+    numbered = (f"if(size(array_distinct(transform(s, x -> shiftright(x, 31)))) = size(s), s, " + let(
+        "r", repeats, "sort_array(transform(s, (x, i) -> if(get(r, i) = 0, x, "
+        f"(xxhash64(shiftright(x, 31), get(r, i)) & {PLACE << 31}L) | (x & {PLACE}L))))") + ")")
+    # The two least shingles for each value of the first bits, and where those of each value begin.
+    least = f"filter(t, (x, i) -> i < 2 OR shiftright(x, {first}) != shiftright(get(t, i - 2), {first}))"
+    begins = (f"aggregate(sequence(0, size(c)), array(0), (b, i) -> concat(b, array_repeat(i, "
+              f"CAST(coalesce(shiftright(get(c, i), {first}), {slots}) AS INT) - size(b) + 1)))")
+    own = f"transform(sequence(0, {slots - 1}), j -> slice(c, get(b, j) + 1, least(2, get(b, j + 1) - get(b, j))))"
+    # A function without two of its own goes on with the values that differ in the last bit, the last two and so on.
+    filled = (f"aggregate(sequence(0, {LEVELS - 1}), {own}, (f, k) -> if(forall(f, p -> size(p) = 2), f, transform(f, (p, j) -> "
+              "if(size(p) = 2, p, slice(concat(p, get(f, j ^ shiftleft(1, k))), 1, 2)))))")
+    tuples = (f"transform({filled}, p -> if(size(p) = 1 OR (get(p, 0) & {PLACE}L) < (get(p, 1) & {PLACE}L), "
+              "xxhash64(shiftright(get(p, 0), 31), shiftright(get(p, 1), 31)), "
+              "xxhash64(shiftright(get(p, 1), 31), shiftright(get(p, 0), 31))))")
+    return F.expr(let("w", words, "if(size(w) > 0, " + let("s", placed, let("t", numbered, let(
+        "c", least, let("b", begins, tuples)))) + ", null)"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal tuples among those that either fingerprint has; 1 for two empty texts, 0 against one."""
+    """Share of equal tuples; 1 for two empty texts, 0 for one."""
     return F.expr(f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN 1D WHEN {a} IS NULL OR {b} IS NULL THEN 0D ELSE "
-                  f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), e -> e)) / "
-                  f"CAST(size(filter(zip_with({a}, {b}, (x, y) -> coalesce(x, y)), e -> e IS NOT NULL)) AS DOUBLE) END")
+                  f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), e -> e)) / {1 << LEVELS}D END")
 
 
 def as_text(tuples: str) -> Column:
-    """A fingerprint as hexadecimal text, four digits for each tuple and dots for an empty one."""
-    return F.expr(f"coalesce(array_join(transform({tuples}, x -> coalesce(lpad(hex(x & 65535), 4, '0'), '....')), ''), '')")
+    """A fingerprint as hexadecimal text, four digits for each tuple; empty for a text without words."""
+    return F.expr(f"coalesce(array_join(transform({tuples}, x -> lpad(hex(x & 65535), 4, '0')), ''), '')")
 
 
 def with_edited_text(docs: DataFrame, partitions: int) -> DataFrame:
@@ -82,12 +86,8 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edited = with_edited_text(docs, partitions)
-    texts = edited.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = fingerprints(texts, ["doc_id", "version"]).groupBy("doc_id").agg(
-        F.max(F.when(F.col("version") == 0, F.col("tuples"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("tuples"))).alias("other"))
-    full = edited.select("doc_id", "next_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias(
-        "edited_sha256")).join(prints, "doc_id", "left").checkpoint()
+    full = edited.select("doc_id", "next_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+                         fingerprint("text").alias("own"), fingerprint("edited").alias("other")).checkpoint()
     following = full.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own"))
     return full.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),

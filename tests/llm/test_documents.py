@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
@@ -98,6 +99,47 @@ def test_fingerprints_follow_edits(docs, texts, empty):
     assert order_minhash.edit_sensitivity(empty).count() == 0
 
 
+def plain_fingerprint(text):
+    """For each of 64 hash functions, the two least numbered shingles of the whole text, hashed in text order."""
+    def hashed(*values):
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v, seed)
+        return seed
+
+    def top(h):
+        return h >> 31 & (1 << 31) - 1
+
+    words, seen, numbered = text.split(), {}, []
+    for at in range(max(len(words) - 2, min(len(words), 1))):
+        h = top(hashed(*words[at:at + 3]))
+        times = seen[h] = seen.get(h, -1) + 1
+        numbered.append((top(hashed(h.to_bytes(8, "little"), times.to_bytes(4, "little"))) if times else h, at))
+    least = [sorted(sorted(numbered, key=lambda n: (n[0] ^ j << 25, n[1]))[:2], key=lambda n: n[1]) for j in range(64)]
+    return "".join(f"{hashed(*(h.to_bytes(8, 'little') for h, _ in pair)) & 65535:04X}" for pair in least if pair)
+
+
+def test_fingerprints_match_a_plain_version(docs, texts):
+    prints = docs.select("doc_id", order_minhash.fingerprint("text").alias("tuples")).select(
+        "doc_id", order_minhash.as_text("tuples").alias("text"))
+    got = {r.doc_id: r.text for r in prints.collect()}
+    assert got == {i: plain_fingerprint(t or "") for i, t in texts.items()}
+
+
+def test_fingerprints_tell_the_order_of_a_text(spark):
+    rng = random.Random(12)
+    rows = []
+    for n in (50, 100, 250, 1000):
+        for _ in range(30):
+            words = [rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(n)]
+            rows.append((n, " ".join(words), " ".join(words[n // 2:] + words[:n // 2])))
+    pairs = spark.createDataFrame(rows, "n int, a string, b string").select(
+        "n", order_minhash.fingerprint("a").alias("a"), order_minhash.fingerprint("b").alias("b"))
+    for n, near in pairs.select(
+        "n", order_minhash.likeness("a", "b").alias("near")).groupBy("n").avg("near").collect():
+        assert 0.3 < near < 0.6, n
+
+
 def test_packing_is_gapless_and_exact(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
