@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ DISTANCE = 28
 #: (60 are expected at the least similarity, 84 is three and a half standard deviations above).
 MINIMA, FINE_DISTANCE = 256, 84
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Rounds in which each class is compared with one other class only. More of them find few further links.
-STAR_ROUNDS = 1
+#: Rows, or shingles of full sets (16 MB), that are compared with each other in one piece.
+CELL_ROWS, CELL_SHINGLES = 4096, 2_000_000
 #: Bits of the filter for the documents whose full sets are wanted (16 MB, sent to every executor).
 FILTER_BITS = 27
 
@@ -71,13 +71,123 @@ def _wanted_sets(shared):
     return run
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def far_apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the signatures in equal rows of ``x`` and ``y`` differ in too many minima."""
+    wide = np.count_nonzero((x[:, :CHUNKS] ^ y[:, :CHUNKS]).view(np.uint16), axis=1)
+    planes = np.bitwise_or.reduce((x[:, CHUNKS:] ^ y[:, CHUNKS:]).reshape(len(x), MINIMA // 64, 4), axis=2)
+    return (np.bitwise_count(planes).sum(axis=1) > FINE_DISTANCE) | (wide > DISTANCE)
+
+
+def rows_of(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """A column of equally long lists of 64-bit numbers as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().view(np.uint64).reshape(-1, width)
+
+
+def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two full sets are similar enough."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY * (len(a) + len(b) - common)
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = ~far_apart(*(rows_of(batch[name], CHUNKS + MINIMA // 16) for name in ("signature_a", "signature_b")))
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        common = [len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True))
-                  for a, b in zip(batch["shingles_a"], batch["shingles_b"])]
-        total = [(a.as_buffer().size + b.as_buffer().size) // 8 for a, b in zip(batch["shingles_a"], batch["shingles_b"])]
-        linked = [100 * c >= SIMILARITY * (n - c) for c, n in zip(common, total)]
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        found = [linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
+                 for a, b in zip(batch["shingles_a"], batch["shingles_b"])]
+        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition sorted by ``cell``, in tables that divide no cell."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch["cell"].to_numpy()
+        cut = int(np.searchsorted(cells, cells[-1]))
+        if cut or rest and rest[-1]["cell"][0].as_py() != cells[0]:
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def joining_pairs(cell: np.ndarray, group: np.ndarray, similar: Callable) -> list[tuple[int, int]]:
+    """Pairs of similar rows of one cell that join its groups: as few as connect what is similar.
+
+    ``cell`` is sorted. ``similar(i, j)`` tells for two arrays of row numbers which pairs are similar. Pairs that
+    earlier ones have joined already are not asked for, so a cell of n rows yields fewer than n pairs.
+    """
+    _, label = np.unique(mix(cell.view(np.uint64)) + group.view(np.uint64), return_inverse=True)
+    top, pairs, left = np.arange(len(label)), [], np.arange(len(label))
+    for step in range(1, len(label)):
+        left = left[:np.searchsorted(left, len(label) - step)]
+        left = left[cell[left] == cell[left + step]]
+        if not len(left):
+            break
+        apart = left[top[label[left]] != top[label[left + step]]]
+        if not len(apart):
+            continue
+        for i in apart[similar(apart, apart + step)].tolist():
+            x, y = label[i], label[i + step]
+            while top[x] != x:
+                x = top[x]
+            while top[y] != y:
+                y = top[y]
+            if x != y:
+                top[max(x, y)] = min(x, y)
+                pairs.append((i, i + step))
+        while (top != top[top]).any():
+            top = top[top]
+    return pairs
+
+
+def _joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups that similar rows of a cell join, by their full sets where the rows have them."""
+    for table in whole_cells(batches):
+        signatures, sizes = rows_of(table["signature"], CHUNKS + MINIMA // 16), table["n_shingles"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]] if "shingles" in table.column_names else None
+
+        def similar(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            near = 100 * np.minimum(sizes[i], sizes[j]) >= SIMILARITY * np.maximum(sizes[i], sizes[j])
+            near[near] = ~far_apart(signatures[i[near]], signatures[j[near]])
+            if sets is not None:
+                near[near] = [linked(sets[a], sets[b]) for a, b in zip(i[near], j[near])]
+            return near
+
+        group = table["group_id"].to_numpy()
+        pairs = np.array(joining_pairs(table["cell"].to_numpy(), group, similar), dtype=np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(group[pairs[:, 0]]), pa.array(group[pairs[:, 1]])], ["a", "b"])
+
+
+def in_cells(members: DataFrame, key: str, weight: str, capacity: int) -> DataFrame:
+    """Deal the rows (class_id, group_id) of each ``key`` to cells, so that any two of different groups share one.
+
+    Keys with one group are left out. Most have a single cell. In a larger one, the rows outside its largest group
+    are dealt to blocks, which meet blocks of all rows; rows of the largest group needn't meet each other.
+    """
+    groups = members.groupBy(key, "group_id").agg(F.sum(F.expr(weight)).alias("weight"))
+    mixed = groups.groupBy(key).agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "group_id")).alias("main"),
+                                    F.count("*").alias("n")).where("n > 1").select(
+        key, F.col("main.group_id").alias("main_id"), F.expr(f"CAST(ceil(all / {capacity}) AS INT)").alias("columns"),
+        F.expr(f"CAST(ceil((all - main.weight) / {capacity}) AS INT)").alias("rows"))
+    own_row, own_column = "pmod(xxhash64(class_id, 1), rows)", "pmod(xxhash64(class_id, 2), columns)"
+    return members.join(mixed, key).select(*members.columns, F.explode(F.expr(
+        f"array_distinct(concat(transform(sequence(0, rows - 1), i -> xxhash64({key}, CAST(i AS LONG), {own_column})), "
+        f"if(group_id = main_id, array(), transform(sequence(0, columns - 1), "
+        f"i -> xxhash64({key}, {own_row}, CAST(i AS LONG))))))")).alias("cell"))
+
+
+def joined_groups(cells: DataFrame) -> DataFrame:
+    """Pairs (a, b) of groups that similar rows join within the cells."""
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_joined_groups, "a long, b long")
 
 
 def bucket_keys() -> Column:
@@ -88,25 +198,6 @@ def bucket_keys() -> Column:
     return F.expr(f"flatten(transform(chunks, (c, i) -> transform(array({signed}), (m, k) -> xxhash64(c & m, i, k))))")
 
 
-def may_be_similar(a: str, b: str) -> Column:
-    """Whether the signatures of rows ``a`` and ``b`` are within the distances."""
-    lanes = [((1 << BITS) - 1) << (BITS * k) for k in range(LANES)]
-    differs = " + ".join(f"CAST(((c ^ d) & {m - (1 << 64) if m >> 63 else m}L) != 0 AS INT)" for m in lanes)
-    far = f"aggregate(zip_with({a}.chunks, {b}.chunks, (c, d) -> {differs}), 0, (s, n) -> s + n)"
-    fine = " + ".join("bit_count(" + " | ".join(
-        f"(get({a}.fine, {i}) ^ get({b}.fine, {i}))" for i in range(block, block + 4)) + ")" for block in range(0, MINIMA // 16, 4))
-    return F.expr(f"{fine} <= {FINE_DISTANCE} AND {far} <= {DISTANCE}")
-
-
-def first_bucket(a: str, b: str) -> str:
-    """SQL for the number of the first bucket that two signatures share, so that a pair counts in one bucket only."""
-    lane = (1 << BITS) - 1
-    equal = " ".join(f"WHEN ((c ^ d) & {m - (1 << 64) if m >> 63 else m}L) = 0 THEN {k}" for k, m in enumerate(
-        ~(lane << (BITS * k)) & ((1 << 64) - 1) for k in range(LANES)))
-    return (f"array_min(filter(zip_with(zip_with({a}, {b}, (c, d) -> CASE {equal} END), sequence(0, {CHUNKS - 1}), "
-            f"(k, i) -> k + {LANES} * i), p -> p IS NOT NULL))")
-
-
 def wanted_filter(ids: DataFrame) -> np.ndarray:
     """Bits of the hashed ``id`` values."""
     pages = ids.select((bit_of("id") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(
@@ -121,27 +212,47 @@ def bit_of(name: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS)
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
-    pairs = pairs.checkpoint()
-    shared = docs.sparkSession.sparkContext.broadcast(wanted_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
-    sets = docs.select("doc_id", "text", bit_of("doc_id").alias("bit")).mapInArrow(
+def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shingle sets (class_id, shingles) of the documents in ``ids`` (id), and of a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted_filter(ids))
+    return docs.select("doc_id", "text", bit_of("doc_id").alias("bit")).mapInArrow(
         _wanted_sets(shared), "class_id long, shingles binary").dropDuplicates(["class_id"])
-    first = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("shingles_a"))
-    second = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("shingles_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-        _common, "a long, b long")
+
+
+def links_to_hubs(members: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between each class and the least class of its buckets, confirmed on the full sets."""
+    hubs = members.groupBy("bucket").agg(F.min("class_id").alias("hub_id"))
+    stars = members.join(hubs, "bucket").groupBy("class_id").agg(F.min("hub_id").alias("b")).where(
+        "class_id != b").withColumnRenamed("class_id", "a")
+
+    def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(values.select(F.col("class_id").alias(end), F.col(name).alias(f"{name}_{end}")), end)
+        return pairs.select("a", "b", f"{name}_a", f"{name}_b")
+
+    near = with_both(stars, signatures, "signature").mapInArrow(_near, "a long, b long").checkpoint()
+    ids = near.select(F.col("a").alias("id")).union(near.select("b").distinct())
+    return with_both(near, full_sets(ids, docs), "shingles").mapInArrow(_linked, "a long, b long").checkpoint()
+
+
+def regrouped(groups: DataFrame, links: DataFrame, name: str = "group_id") -> DataFrame:
+    """``groups`` (class_id, group_id) with the least group that ``links`` between groups connect to each, as ``name``."""
+    joined = connected_components(links)
+    return groups.join(joined, F.col("group_id") == F.col("id"), "left").select(
+        *[c for c in groups.columns if c != name], F.coalesce("component", "group_id").alias(name))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Connected groups of documents that share three quarters of their five-word shingles.
 
     Documents with equal shingle sets form a class, which takes part once. Classes
-    meet in buckets of equal signature chunks, one error allowed. In the first rounds
-    each class is compared with one other class of its buckets, which joins groups of
-    near copies with few comparisons. Then every pair of a bucket that is still in different
-    groups and within the signature distance is confirmed on the full sets, so no
-    link that could join two groups is left out.
+    meet in buckets of equal signature chunks, one error allowed. First each class is
+    compared with the least one of its buckets, which joins most near copies. Where a
+    bucket still holds several groups, signatures tell which groups may be linked;
+    groups so connected form a neighbourhood. Within it, all pairs of different groups
+    that are within the signature distance are compared by their full sets, so no
+    link that could join two groups is left out. Pairs are compared inside tasks, which
+    return only those that join groups: fewer than there are rows.
 
     ``doc_id`` is the key (never null); rows that repeat one share its group. Null,
     empty and blank texts are linked with nothing. An empty table gives an empty
@@ -152,47 +263,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, key_1 long, key_2 long, signature array<long>").checkpoint()
     same = ["key_1", "key_2", "n_shingles"]
     classes = sketch.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature")).select(
-        *same, "class_id", F.slice("signature", 1, CHUNKS).alias("chunks"),
-        F.slice("signature", CHUNKS + 1, MINIMA // 16).alias("fine")).checkpoint()
-    keys = classes.select("class_id", F.posexplode(bucket_keys()).alias("place", "bucket"))
+        F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature")).checkpoint()
+    signatures = classes.select("class_id", "signature", "n_shingles")
+    keys = classes.select("class_id", F.slice("signature", 1, CHUNKS).alias("chunks")).select(
+        "class_id", F.explode(bucket_keys()).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = keys.join(shared, "bucket").checkpoint()
-    signatures = classes.select("class_id", "chunks", "fine", "n_shingles")
-
-    links, groups = None, classes.select("class_id", F.col("class_id").alias("group_id"))
-    for turn in range(STAR_ROUNDS + 1):
-        grouped = members.join(groups, "class_id")
-        if turn < STAR_ROUNDS:
-            order = F.col("class_id") if turn == 0 else F.xxhash64("class_id", F.lit(turn))
-            hubs = grouped.groupBy("bucket").agg(
-                F.min(F.struct(order.alias("rank"), "class_id", "group_id")).alias("hub"),
-                F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("bucket", "hub")
-            # Of the hubs of its buckets, each class meets the first one.
-            stars = grouped.join(hubs, "bucket").where("group_id != hub.group_id").groupBy("class_id").agg(
-                F.min("hub").alias("hub")).select("class_id", F.col("hub.class_id").alias("hub_id"))
-            own, other = signatures.alias("x"), signatures.alias("y")
-            ends = stars.join(own, F.col("x.class_id") == stars["class_id"]).join(other, F.col("y.class_id") == F.col("hub_id"))
-            pairs = ends.where(may_be_similar("x", "y")).select(stars["class_id"], "hub_id").select(
-                F.least("class_id", "hub_id").alias("a"), F.greatest("class_id", "hub_id").alias("b")).distinct()
-        else:
-            mixed = grouped.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where(
-                "low < high").select("bucket")
-            rest = grouped.join(mixed, "bucket").join(signatures, "class_id")
-            a, b = rest.alias("x"), rest.alias("y")
-            pairs = a.join(b, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class_id") < F.col("y.class_id"))
-                           & (F.col("x.group_id") != F.col("y.group_id"))
-                           & (100 * F.least("x.n_shingles", "y.n_shingles")
-                              >= SIMILARITY * F.greatest("x.n_shingles", "y.n_shingles"))
-                           & may_be_similar("x", "y")
-                           & F.expr(f"x.place = {first_bucket('x.chunks', 'y.chunks')}")).select(
-                F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
-        found = confirmed_links(pairs, docs)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        joined = connected_components(links)
-        groups = classes.select("class_id").join(joined, F.col("class_id") == F.col("id"), "left").select(
-            "class_id", F.coalesce("component", "class_id").alias("group_id")).checkpoint()
-    of_class = classes.select(*same, "class_id").join(groups, "class_id").select(*same, "group_id")
+
+    alone = classes.select("class_id", F.col("class_id").alias("group_id"))
+    groups = regrouped(alone, links_to_hubs(members, signatures, docs)).checkpoint()
+    maybe = joined_groups(in_cells(members.join(groups, "class_id"), "bucket", "1", CELL_ROWS).join(
+        signatures, "class_id")).distinct().checkpoint()
+    near = regrouped(groups, maybe, "neighbourhood").join(signatures.drop("signature"), "class_id")
+    cells = in_cells(near, "neighbourhood", "n_shingles", CELL_SHINGLES).drop("n_shingles").checkpoint()
+    sets = full_sets(cells.select(F.col("class_id").alias("id")), docs)
+    links = joined_groups(cells.join(signatures, "class_id").join(sets, "class_id")).checkpoint()
+    of_class = classes.select(*same, "class_id").join(regrouped(groups, links), "class_id").select(*same, "group_id")
     return sketch.join(of_class, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"),
         (F.coalesce("group_id", "doc_id") == F.col("doc_id")).alias("kept"))
