@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.registry import METRIC_IDS, VERTICALS, registry_frame
+from ledgerlens.functions.registry import METRIC_IDS, PLACEHOLDER_VALUES, VERTICALS, registry_frame
 from ledgerlens.plans.broadcast import small_side
 
 
@@ -58,14 +58,16 @@ def metric_cards(values: DataFrame, deltas: DataFrame, by: Sequence[str] = ("ten
 
     ``%`` metrics show one decimal and a percent sign, ``$`` metrics a dollar
     sign and two decimals, the rest one decimal and their unit. The ``arpu``
-    delta belongs to ``average_revenue_per_user``.
+    delta belongs to ``average_revenue_per_user``. A placeholder metric that nothing
+    measures shows a dash.
     """
     d = deltas.select(*by, F.when(F.col("metric_id") == "arpu", F.lit("average_revenue_per_user"))
                       .otherwise(F.col("metric_id")).alias("metric_id"), "delta_pct")
     cards = describe_metrics(values).join(d, [*by, "metric_id"], "left")
     delta = F.coalesce(F.col("delta_pct"), F.lit(0.0))
     v = F.coalesce(F.col("value"), F.lit(0.0))
-    shown = (F.when(F.col("unit") == "%", F.concat(_fmt(v, 1), F.lit("%")))
+    missing = F.col("value").isNull() & F.col("metric_id").isin(*PLACEHOLDER_VALUES)
+    shown = (F.when(missing, "—").when(F.col("unit") == "%", F.concat(_fmt(v, 1), F.lit("%")))
               .when(F.col("unit") == "$", F.concat(F.lit("$"), _fmt(v, 2)))
               .otherwise(F.trim(F.concat(_fmt(v, 1), F.lit(" "), F.coalesce(F.col("unit"), F.lit(""))))))
     direction = F.when(delta > 0, "up").when(delta < 0, "down").otherwise("flat")

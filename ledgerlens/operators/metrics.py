@@ -332,7 +332,8 @@ def _sql_text(value: str) -> str:
 def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
                            reference_constants: bool = True,
                            anchors: "DataFrame | Clock | None" = None,
-                           metrics: Sequence[str] | None = None) -> DataFrame:
+                           metrics: Sequence[str] | None = None,
+                           measured: DataFrame | None = None) -> DataFrame:
     """All 67 registry metrics in long form ``(position, metric_id, value, basis)``.
 
     ``basis`` is ``measured`` for values computed from the ledger, ``proxy`` for
@@ -340,6 +341,9 @@ def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
     numbers (or ``unavailable`` with a null value when ``reference_constants``
     is false) and ``unavailable`` where the metric's input column is empty.
     ``metrics`` keeps only those ids; the aggregates nothing needs are pruned.
+    ``measured`` (columns ``by``, metric_id, value) has values for the placeholders,
+    measured elsewhere: they take the place of the fixed numbers, and a placeholder
+    without one is ``unavailable``.
     """
     wanted = set(METRIC_IDS if metrics is None else metrics)
     unknown = wanted - set(METRIC_IDS)
@@ -361,7 +365,14 @@ def registry_metric_values(ledger: DataFrame, by: Sequence[str] = BY,
                 basis = f"CASE WHEN {_INPUT_PRESENCE[mid]} > 0 THEN {basis} ELSE 'unavailable' END"
         entries.append(f"named_struct('position', {pos}, 'metric_id', {_sql_text(mid)}, "
                        f"'value', {value}, 'basis', {basis})")
-    return wide.selectExpr(*by, f"inline(array({', '.join(entries)}))")
+    values = wide.selectExpr(*by, f"inline(array({', '.join(entries)}))")
+    if measured is None:
+        return values
+    known = measured.select(*by, "metric_id", F.col("value").alias("_measured"))
+    fixed = F.col("metric_id").isin(*PLACEHOLDER_VALUES)
+    return values.join(known, [*by, "metric_id"], "left").select(
+        *by, "position", "metric_id", F.when(fixed, F.col("_measured")).otherwise(F.col("value")).alias("value"),
+        F.when(~fixed, F.col("basis")).when(F.col("_measured").isNull(), "unavailable").otherwise("measured").alias("basis"))
 
 
 # Dashboard delta keys in display order. The first five compare real months;

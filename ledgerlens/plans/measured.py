@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.registry import PLACEHOLDER_VALUES
+from ledgerlens.operators import catalog
 from ledgerlens.operators.ledger import ledger_rows
+from ledgerlens.operators.metrics import period_deltas, registry_metric_values
 from ledgerlens.plans import engagement, marketing, metrics
 from ledgerlens.sources.tables import read_table
 
@@ -49,6 +51,14 @@ def measured_placeholder_metrics(spark: SparkSession, root: str) -> DataFrame:
         "basis", F.when(F.col("value").isNull(), "unavailable").otherwise("measured"))
 
 
+def measured_metric_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard cards of each tenant's shown metrics, with measured values in place of the registry's fixed numbers."""
+    payments = read_table(spark, root, "payments")
+    values = registry_metric_values(payments, measured=measured_placeholder_metrics(spark, root))
+    shown = catalog.tenant_metric_selection(read_table(spark, root, "accounts"))
+    return catalog.metric_cards(values.join(shown, ["tenant_id", "metric_id"], "left_semi"), period_deltas(payments))
+
+
 def vertical_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Each tenant's measured metrics beside the median and rank among the tenants of its vertical."""
     accounts = read_table(spark, root, "accounts").where("vertical IS NOT NULL").select("tenant_id", "vertical")

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens.functions.registry import PLACEHOLDER_VALUES
 from ledgerlens.operators import cohorts
-from ledgerlens.plans import marketing, measured, metrics
+from ledgerlens.plans import catalog, marketing, measured, metrics
 from ledgerlens.sources.tables import read_table
 
 
@@ -25,6 +25,19 @@ def test_measured_values_replace_fixed_numbers(spark, data_dir, folder):
     assert all(got[t, "sql_to_closed_won"] == won.get(t) for t in tenants)
 
 
+def test_cards_show_measured_values(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = {(r.tenant_id, r.metric_id): r.value for r in measured.measured_placeholder_metrics(spark, root).collect()}
+    usual = {(r.tenant_id, r.metric_id): r for r in catalog.metric_cards(spark, root).collect()}
+    cards = {(r.tenant_id, r.metric_id): r for r in measured.measured_metric_cards(spark, root).collect()}
+    assert set(cards) == set(usual) and not {r.basis for r in cards.values()} & {"constant"}
+    fixed = {k for k in cards if k[1] in PLACEHOLDER_VALUES}
+    assert any(cards[k].value is not None for k in fixed)
+    for k, card in cards.items():
+        assert card.value == (found[k] if k in fixed else usual[k].value)
+        assert (card.value is None) == (card.display_value == "—") or k not in fixed
+
+
 def test_tenants_compare_with_their_vertical(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     vertical = {r.tenant_id: r.vertical for r in read_table(spark, root, "accounts").collect() if r.vertical is not None}
