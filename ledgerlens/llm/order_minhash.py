@@ -14,7 +14,7 @@ PLACE = (1 << 31) - 1
 
 
 def fingerprint(text: str) -> Column:
-    """Order MinHash of the text column ``text``: an array of tuple hashes; null for a null, empty or blank text.
+    """Order MinHash of the text column ``text``: an array of 16-bit tuple hashes; null for a null, empty or blank text.
 
     Each shingle of three words gets its number of occurrence in the text, so repeats stay apart. Hash function ``j``
     orders the numbered shingles by their hash with ``j`` added bit by bit (XOR) to its first bits. Of each function, the
@@ -42,9 +42,9 @@ def fingerprint(text: str) -> Column:
     # A function without two of its own goes on with the values that differ in the last bit, the last two and so on.
     filled = (f"aggregate(sequence(0, {LEVELS - 1}), {own}, (f, k) -> if(forall(f, p -> size(p) = 2), f, transform(f, (p, j) -> "
               "if(size(p) = 2, p, slice(concat(p, get(f, j ^ shiftleft(1, k))), 1, 2)))))")
-    tuples = (f"transform({filled}, p -> if(size(p) = 1 OR (get(p, 0) & {PLACE}L) < (get(p, 1) & {PLACE}L), "
-              "xxhash64(shiftright(get(p, 0), 31), shiftright(get(p, 1), 31)), "
-              "xxhash64(shiftright(get(p, 1), 31), shiftright(get(p, 0), 31))))")
+    in_order = f"if(size(p) = 1 OR (get(p, 0) & {PLACE}L) < (get(p, 1) & {PLACE}L), p, reverse(p))"
+    tuples = f"transform({filled}, p -> " + let(
+        "q", in_order, "CAST(shiftright(xxhash64(shiftright(get(q, 0), 31), shiftright(get(q, 1), 31)), 48) AS SMALLINT)") + ")"
     return F.expr(let("w", words, "if(size(w) > 0, " + let("s", placed, let("t", numbered, let(
         "c", least, let("b", begins, tuples)))) + ", null)"))
 

@@ -116,7 +116,7 @@ def plain_fingerprint(text):
         times = seen[h] = seen.get(h, -1) + 1
         numbered.append((top(hashed(h.to_bytes(8, "little"), times.to_bytes(4, "little"))) if times else h, at))
     least = [sorted(sorted(numbered, key=lambda n: (n[0] ^ j << 25, n[1]))[:2], key=lambda n: n[1]) for j in range(64)]
-    return "".join(f"{hashed(*(h.to_bytes(8, 'little') for h, _ in pair)) & 65535:04X}" for pair in least if pair)
+    return "".join(f"{hashed(*(h.to_bytes(8, 'little') for h, _ in pair)) >> 48:04X}" for pair in least if pair)
 
 
 def test_fingerprints_match_a_plain_version(docs, texts):
