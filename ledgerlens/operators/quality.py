@@ -1,9 +1,9 @@
 """Ledger hygiene: validation counts, removal of re-sent rows, late arrivals.
 
 Tenants re-send rows in later uploads (same values, new ``row_id`` and
-``upload_id``). Copies are found with a hash aggregate on every content column
-(grouping compares nulls as equal); copies that meet in one task collapse before
-the shuffle, so even a row sent many times costs little.
+``upload_id``). Copies are found by grouping on every content column (which
+compares nulls as equal). Nearly every row is a group of its own, so rows are
+dealt to tasks by content first, and each task groups a bounded number of them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, money_sum
-from ledgerlens.operators.ledger import BY, STATUSES, is_active, ledger_rows, revenue_or_zero
+from ledgerlens.operators.ledger import BY, STATUSES, deal_rows, is_active, ledger_rows, revenue_or_zero
 from ledgerlens.plans.broadcast import small_side
 
 IDENTITY_COLUMNS = ("row_id", "upload_id")
@@ -27,13 +27,12 @@ def content_columns(payments: DataFrame) -> list[str]:
 def deduplicate_ledger(payments: DataFrame) -> DataFrame:
     """The ledger without re-sent copies; every other row is kept unchanged.
 
-    A hash aggregate on the content columns keeps the identity of the first
-    copy (smallest row_id); copies that meet in one task collapse before the
-    shuffle.
+    Grouping by the content columns keeps the identity of the first copy
+    (smallest row_id).
     """
     content = content_columns(payments)
     first = F.min_by(F.struct(*IDENTITY_COLUMNS), F.col("row_id")).alias("_first")
-    kept = payments.groupBy(*content).agg(first)
+    kept = deal_rows(payments, payments, *content).groupBy(*content).agg(first)
     return kept.select(*[F.col(f"_first.{c}").alias(c) if c in IDENTITY_COLUMNS else F.col(c)
                          for c in payments.columns])
 
@@ -42,10 +41,11 @@ def ledger_quality_report(uploads: DataFrame, payments: DataFrame) -> DataFrame:
     """Per upload: rows, missing required values, unknown statuses, refunds and re-sent rows.
 
     A row is re-sent when an equal row has a smaller row_id. Each set of equal
-    rows is reduced by a hash aggregate to its first copy's upload; an upload's
+    rows is reduced to its first copy's upload; an upload's
     re-sent rows are its rows minus the first copies it holds.
     """
-    firsts = (payments.groupBy(*content_columns(payments))
+    content = content_columns(payments)
+    firsts = (deal_rows(payments, payments, *content).groupBy(*content)
                       .agg(F.min_by("upload_id", F.col("row_id")).alias("upload_id"))
                       .groupBy("upload_id").agg(F.count(F.lit(1)).alias("_firsts")))
     per_upload = payments.groupBy("upload_id").agg(
