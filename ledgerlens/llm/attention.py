@@ -63,34 +63,57 @@ def gradients(model: Model, seen: np.ndarray, target: np.ndarray) -> Model:
     return Model(member @ wrong, *[np.stack(x) for x in zip(*found)])
 
 
-def train(classes: np.ndarray) -> Model:
-    """Fit a model on a stream of classes: pair counts first, then Adam steps on windows drawn at random."""
+def count_pairs(classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, flattened."""
+    return np.bincount(classes[:-1].astype(np.int64) * CLASSES + classes[1:], minlength=CLASSES ** 2)
+
+
+def start(pairs: np.ndarray) -> Model:
+    """A model that knows pair counts (as of ``count_pairs``), with attention still to be fitted."""
     rng = np.random.default_rng(5)
-    single = np.bincount(classes, minlength=CLASSES) + 0.5
-    pairs = np.bincount(classes[:-1].astype(np.int64) * CLASSES + classes[1:], minlength=CLASSES ** 2).reshape(CLASSES, -1)
+    pairs = pairs.reshape(CLASSES, -1)
+    single = pairs.sum(axis=0) + 0.5
     pairs = np.log(pairs + 20 * single / single.sum()) - np.log(pairs.sum(axis=1, keepdims=True) + 20)
     table = lambda scale: rng.normal(0, scale, (HEADS, CLASSES, WIDTH))
     nearness = np.zeros((HEADS, WINDOW))
     nearness[0, 1] = 3  # one head starts out with the token before the last
-    model = Model(*[x.astype(np.float32) for x in (
+    return Model(*[x.astype(np.float32) for x in (
         pairs, table(0.1), table(0.1), table(0.3), nearness, rng.normal(0, 0.1, (HEADS, WIDTH, CLASSES)))])
-    if len(classes) <= WINDOW:
+
+
+def improve(model: Model, classes: np.ndarray) -> Model:
+    """Adam steps on every window of a stream of classes, in random order; a short stream is filled up to ``STEPS`` with more windows."""
+    last = len(classes) - WINDOW - 1
+    if last < 0:
         return model
+    rng, model = np.random.default_rng(5), Model(*[x.copy() for x in model])
+    every = np.append(np.arange(0, last, WINDOW), last)
+    begins = rng.permutation(np.append(every, rng.integers(0, last + 1, max(0, STEPS * BATCH - len(every)))))
+    batches = np.array_split(begins, -(-len(begins) // BATCH))
     mean, square = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model]
-    for step in range(1, STEPS + 1):
-        at = rng.integers(0, len(classes) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
-        rate = RATE * min(1, step / 20, 2 * (1 - step / (STEPS + 1)))
+    for step, begin in enumerate(batches, start=1):
+        at = begin[:, None] + np.arange(WINDOW)
+        rate = RATE * min(1, step / 20, 2 * (1 - step / (len(batches) + 1)))
         for x, g, m, s in zip(model, gradients(model, classes[at], classes[at + 1]), mean, square):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             x -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    # Small numbers keep every exponential finite, whatever the window.
+    return bounded(model)
+
+
+def bounded(model: Model) -> Model:
+    """The model with numbers small enough to keep every exponential finite, whatever the window."""
     for left, right in ((model.query, model.key), (model.value, model.out)):
         most = WIDTH * np.abs(left).max() * np.abs(right).max()
         left *= min(1, MOST / most)
     return model
 
 
+def train(classes: np.ndarray) -> Model:
+    """Fit a model on a stream of classes: pair counts first, then attention."""
+    return improve(start(count_pairs(classes)), classes)
+
+
 def score_streams(model: Model, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Natural log probability of every class of each stream but its first, given those before it.
 

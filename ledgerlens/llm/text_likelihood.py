@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +20,8 @@ from ledgerlens.llm.word_ids import REMEMBERED, WordIds, worker_ids
 
 #: Id that ends a text, and the word that stands for it here.
 END, END_WORD = 1, b"\n"
-#: Training texts that the attention model is fitted on, at most, and the longest text taken for it, in characters.
-FITTED_TEXTS, FITTED_LENGTH = 3_000, 50_000
+#: Tokens that one task fits the attention model on, about, and how often the tasks' models are averaged if there are several.
+FITTED_TOKENS, ROUNDS = 2_000_000, 3
 #: At most this many words, the most common ones, are known by count in every task.
 COMMON_WORDS = 2_000_000
 #: Groups of rare token ids, by the common ids up to so many tokens before them.
@@ -71,27 +71,85 @@ def base_log10(counts: Counts, n: np.ndarray) -> np.ndarray:
     return np.log10((n + 0.5) / (counts.total + 0.5 * (counts.distinct + 1)))
 
 
-def token_classes(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of each text and its end, as little-endian 32-bit numbers: doc_id, ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, end = worker_ids(tokenizer), np.uint32(END).tobytes()
+        for batch in batches:
+            coded = [b"".join([*(ids[w] for w in split(text.as_py() or "")[:-1]), end]) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(coded, pa.binary())], ["doc_id", "ids"])
+
+    return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def stream_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The token ids of a batch of texts, one text after another."""
+    return np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype="<u4").astype(np.int64)
+
+
+def tally(coded: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Sum of ``count`` (``size`` numbers, from a stream of token ids) over all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            total += count(stream_of(batch))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
+
+    found = coded.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size, dtype=np.int64)
+    total[found["place"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def token_classes(coded: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of every token id, and its natural log share in the class.
 
     Common ids have a class of their own. Rare ones are grouped by the common id
     that they follow most closely, which tells languages apart.
     """
-    n = np.bincount(ids, minlength=vocabulary) + 0.01
+    n = tally(coded, lambda ids: np.bincount(ids, minlength=vocabulary), vocabulary) + 0.01
     order = np.argsort(-n, kind="stable")
     own = attention.CLASSES - GROUPS
     classes, rest = np.zeros(len(n), dtype=np.int64), order[own:]
     classes[order[:own]] = np.arange(own)
     common = np.full(len(n), GROUPS)
     common[order[:GROUPS]] = np.arange(GROUPS)
-    near = np.full((len(n), GROUPS + 1), 0.1)
-    for k in range(1, NEAR + 1):
-        near += np.bincount(ids[k:] * (GROUPS + 1) + common[ids[:-k]], minlength=near.size).reshape(near.shape)
-    near = near[:, :GROUPS] / near[:, :GROUPS].sum(axis=0)
-    classes[rest] = own + near[rest].argmax(axis=1)
+    size = vocabulary * (GROUPS + 1)
+    near = tally(coded, lambda ids: sum(np.bincount(ids[k:] * (GROUPS + 1) + common[ids[:-k]], minlength=size)
+                                        for k in range(1, NEAR + 1)), size).reshape(vocabulary, -1)[:, :GROUPS] + 0.1
+    classes[rest] = own + (near / near.sum(axis=0))[rest].argmax(axis=1)
     return classes, np.log(n / np.bincount(classes, n, attention.CLASSES)[classes])
 
 
+def fit_attention(coded: DataFrame, classes: np.ndarray) -> attention.Model:
+    """Fit the attention model on all texts of ``coded``.
+
+    Each task goes through its own texts, starting from a common model, and the
+    tasks' models are averaged by their number of tokens. With several tasks the
+    texts are dealt to ``ROUNDS``, each of which starts from the average before.
+    """
+    pairs = tally(coded, lambda ids: attention.count_pairs(classes[ids]), attention.CLASSES ** 2)
+    model, tasks = attention.start(pairs), int(pairs.sum()) // FITTED_TOKENS + 1
+    rounds = ROUNDS if tasks > 1 else 1
+    for number in range(rounds):
+        def run(batches: Iterator[pa.RecordBatch], model: attention.Model = model) -> Iterator[pa.RecordBatch]:
+            stream = np.concatenate([np.zeros(0, dtype=np.int64), *map(stream_of, batches)])
+            fitted = np.concatenate([x.ravel() for x in attention.improve(model, classes[stream])]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(fitted))), pa.array(fitted * len(stream)),
+                                              pa.array(np.full(len(fitted), len(stream)))], ["place", "value", "tokens"])
+
+        part = coded.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == number)
+        dealt = part.repartition(-(-tasks // rounds), "doc_id").sortWithinPartitions("doc_id", "ids")
+        found = dealt.mapInArrow(run, "place long, value double, tokens long").groupBy("place").agg(
+            F.try_divide(F.sum("value"), F.sum("tokens")).alias("value")).orderBy("place").toArrow()["value"]
+        if found.null_count == 0:
+            sizes = np.cumsum([x.size for x in model])[:-1]
+            model = attention.Model(*[x.astype(np.float32).reshape(old.shape) for x, old in zip(
+                np.split(found.to_numpy(), sizes), model)])
+    return attention.bounded(model)
+
+
 class Words(dict):
     """Numbers the words of a task and keeps, per number, token classes and probabilities."""
 
@@ -149,46 +207,52 @@ def word_probabilities(words: Words, texts: list[list[bytes]]) -> tuple[np.ndarr
     return numbers, (of_word + np.frombuffer(words.inside)[numbers]) / np.log(10)
 
 
-def counts_elsewhere(table: Words, numbers: np.ndarray, words: DataFrame) -> tuple[Counts, np.ndarray]:
-    """Word counts of the training texts without those that ``numbers`` stands for: in all, and of each word of ``table``."""
-    counts, n = table.language.counts, np.array(table.n)
-    hashes = np.array(table.hashes)
-    rare = words.sparkSession.createDataFrame(pa.table({"word": np.unique(hashes[n == 0])}))
-    found = words.join(F.broadcast(rare), "word", "left_semi").toArrow()
-    exact = dict(zip(found["word"].to_pylist(), found["n"].to_pylist()))
-    n = np.array([k or exact.get(h, 0) for h, k in zip(hashes.tolist(), n.tolist())])
-    left = n - np.bincount(numbers, minlength=len(n))
-    return counts._replace(total=counts.total - len(numbers), distinct=counts.distinct - int((left == 0).sum())), left
+def weigh_counts(texts: DataFrame, words: DataFrame, language: Language) -> float:
+    """The weight of the word counts under which ``texts``, new to the attention model, are most likely.
+
+    Their own words are taken out of the counts first. Probabilities by attention are rounded to a twentieth
+    of a power of ten, so that a frequent word is a few rows.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(language)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Words(shared.value, worker_ids(shared.value.tokenizer))
+        for batch in batches:
+            for _, part in slices(batch["text"]):
+                numbers, attended = word_probabilities(table, part)
+                inside = numbers != table[END_WORD]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(table.hashes, dtype=np.int64)[numbers[inside]]),
+                     pa.array(np.round(attended[inside] * 20).astype(np.int64))], ["word", "level"])
+
+    seen = texts.select("text").mapInArrow(run, "word long, level long").groupBy("word", "level").agg(F.count("*").alias("times"))
+    here = seen.groupBy("word").agg(F.sum("times").alias("here"), F.collect_list(F.struct("level", "times")).alias("seen"))
+    found = here.join(words, "word").select((F.col("n") - F.col("here")).alias("left"), "here", "seen").checkpoint()
+    tokens, gone = found.agg(F.coalesce(F.sum("here"), F.lit(0)), F.count_if(F.col("left") == 0)).first()
+    if not tokens:
+        return 0.5
+    size = language.counts.total - tokens + 0.5 * (language.counts.distinct - gone + 1)
+    base, weights = (F.col("left") + 0.5) / F.lit(size), np.linspace(0.01, 0.99, 50).tolist()
+    each = found.select(base.alias("base"), F.explode("seen").alias("s")).select(
+        "base", F.pow(F.lit(10.0), F.col("s.level") / 20).alias("attended"), "s.times")
+    likely = each.agg(*[F.sum(F.col("times") * F.log10(F.lit(w) * F.col("base") + F.lit(1 - w) * F.col("attended")))
+                        for w in weights]).first()
+    return weights[int(np.argmax(likely))]
 
 
 def learn(train: DataFrame, words: DataFrame, tokenizer: str) -> Language:
     """Fit the attention model, and mix it with the word counts of the whole of ``train``.
 
-    The attention model is fitted on up to ``FITTED_TEXTS`` texts of at most
-    ``FITTED_LENGTH`` characters, chosen by a hash of ``doc_id``. A tenth of them is
-    kept apart to learn how much the word counts weigh.
+    Every text takes part: nine of ten, by a hash of ``doc_id``, fit the attention
+    model, and the others tell how much the word counts weigh.
     """
     counts = summarize(words, train.count())
-    chosen = train.where(F.char_length("text") <= FITTED_LENGTH).select("doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(FITTED_TEXTS)
-    texts = [split(r.text) for r in train.join(F.broadcast(chosen), "doc_id", "left_semi").where(
-        F.char_length("text") <= FITTED_LENGTH).orderBy("doc_id").select("text").collect()]
-    ids = worker_ids(tokenizer)
-    stream = [END]
-    for text in texts[len(texts) // 10:]:
-        stream += [*np.frombuffer(b"".join(ids[w] for w in text[:-1]), dtype="<u4").tolist(), END]
-    vocabulary = max(ids.tokenizer.get_vocab().values(), default=END) + 1
-    classes, inside = token_classes(np.array(stream, dtype=np.int64), vocabulary)
-    language = Language(attention.train(classes[stream]), classes, inside, 0.5, counts, tokenizer)
-    tried = texts[:len(texts) // 10]
-    if not tried:
-        return language
-    table, weight = Words(language, ids), 0.5
-    numbers, attended = word_probabilities(table, tried)
-    base = 10.0 ** base_log10(*counts_elsewhere(table, numbers, words))[numbers]
-    for _ in range(20):
-        weight = float(np.mean(weight * base / (weight * base + (1 - weight) * 10.0 ** attended)))
-    return language._replace(mixing=min(max(weight, 0.01), 0.99))
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    coded = token_ids(train.where(~apart), tokenizer).checkpoint()
+    vocabulary = max(worker_ids(tokenizer).tokenizer.get_vocab().values(), default=END) + 1
+    classes, inside = token_classes(coded, vocabulary)
+    language = Language(fit_attention(coded, classes), classes, inside, 0.5, counts, tokenizer)
+    return language._replace(mixing=weigh_counts(train.where(apart), words, language))
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:

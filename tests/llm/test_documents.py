@@ -341,6 +341,21 @@ def test_likelihoods_beat_word_counts_on_new_texts(spark, docs, texts, empty):
     assert text_likelihood.text_likelihoods(docs, empty, tokenizer).count() == len(texts)
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    """Pairs of words that stand only in very long texts are learned too, by one task or by several."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(("red house", "old tree")) for _ in range(20 if i % 10 else 6000))) for i in range(60)]
+    rows = [(i, t if i % 10 else t.replace("red house", "green river")) for i, t in rows]
+    train = spark.createDataFrame(rows, "doc_id long, text string")
+    new = spark.createDataFrame([(1, "green river " * 30), (2, "river green " * 30)], "doc_id long, text string")
+    for tokens in (text_likelihood.FITTED_TOKENS, 30_000):
+        monkeypatch.setattr(text_likelihood, "FITTED_TOKENS", tokens)
+        score = {r.doc_id: r.score for r in text_likelihood.text_likelihoods(new, train, tokenizer).collect()}
+        assert score[1] > -25 and score[1] > score[2] - 1
+
+
 def test_likelihoods_count_rare_words_in_full(docs, monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
