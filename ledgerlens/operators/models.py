@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import as_double, money_sum, month_index
 from ledgerlens.functions.lexicons import CHURN_WORDS
-from ledgerlens.operators.ledger import BY, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero
+from ledgerlens.operators.ledger import BY, deal_rows, is_active, is_churned, is_trial, ledger_rows, revenue_or_zero
 from ledgerlens.operators.risk import mentions_any
 
 CHURN_FEATURES = ("log_revenue", "revenue_change", "tenure_months", "active_months", "churned_before",
@@ -36,13 +36,15 @@ def churn_examples(ledger: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     before the group's latest month. Features look only at rows dated up to the
     end of M; ``label`` is 1 when the customer has a churned row in M + 1."""
     rows = ledger_rows(ledger)
-    low_ticket = F.col("support_ticket_text")
-    cm = (rows.groupBy(*by, "user_id", F.trunc("date", "MM").alias("month_start"))
+    ticket = F.col("support_ticket_text")
+    told = rows.select(*by, "user_id", "date", "revenue", "status", "payment_status", "last_activity_date",
+                       ticket.isNotNull().alias("ticket"), mentions_any(ticket, CHURN_WORDS).alias("negative"))
+    cm = (deal_rows(told, rows, *by, "user_id").groupBy(*by, "user_id", F.trunc("date", "MM").alias("month_start"))
               .agg(as_double(money_sum(revenue_or_zero(), is_active())).alias("active_revenue"),
                    F.bool_or(is_active()).alias("active"), F.bool_or(is_churned()).alias("churned"),
                    F.bool_or(is_trial()).alias("trial"), F.count(F.lit(1)).alias("rows"),
-                   F.count(low_ticket).alias("tickets"),
-                   F.count_if(mentions_any(low_ticket, CHURN_WORDS)).alias("negative_tickets"),
+                   F.count_if("ticket").alias("tickets"),
+                   F.count_if("negative").alias("negative_tickets"),
                    F.count_if(F.col("payment_status") == "failed").alias("failed_payments"),
                    F.max("last_activity_date").alias("last_activity")))
     latest = rows.groupBy(*by).agg(F.trunc(F.max("date"), "MM").alias("_latest"))
