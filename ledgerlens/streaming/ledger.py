@@ -1,9 +1,9 @@
 """Streaming month totals of the ledger (active revenue, paying customers, rows).
 
-Each micro-batch aggregates its own rows per (tenant, month, customer) and
-appends them as a part partitioned by month; the totals of every month the
-batch touched are recomputed from that month's parts and upserted. Late rows for
-an old month simply touch that month again.
+Each micro-batch aggregates its own rows per (tenant, month, customer) and adds
+their revenue and number to the months they fall in, late rows to old months.
+The customers that a month has not seen before are appended to the known ones, so
+that each counts once; no batch reads earlier revenue again.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ BY = ("tenant_id",)
 
 class LedgerMonthTotalsStream:
     SCHEMAS = {
-        "customer_months": "tenant_id string, month_start date, user_id bigint, "
-                           "revenue decimal(28,2), rows bigint",
-        "months": "tenant_id string, month_start date, mrr double, customers bigint, rows bigint",
+        "customer_months": "tenant_id string, month_start date, user_id bigint",
+        "months": "tenant_id string, month_start date, revenue decimal(38,2), customers bigint, rows bigint",
     }
 
     def __init__(self, spark: SparkSession, state_path: str, by: Sequence[str] = BY):
@@ -34,22 +33,20 @@ class LedgerMonthTotalsStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.last_batch():
             return
-        by = self.by
-        delta = (ledger_rows(batch).filter(is_active())
-                 .groupBy(*by, F.trunc("date", "MM").alias("month_start"), "user_id")
-                 .agg(money_sum(revenue_or_zero()).alias("revenue"), F.count(F.lit(1)).alias("rows"))
-                 .cache())
-        touched = delta.select(*by, "month_start").distinct()
-        history = (self.store.read("customer_months").join(touched, [*by, "month_start"], "left_semi")
-                       .unionByName(delta))
-        totals = history.groupBy(*by, "month_start").agg(
-            as_double(F.sum("revenue")).alias("mrr"), F.count_distinct("user_id").alias("customers"),
-            F.sum("rows").alias("rows"))
-        months = (self.store.read("months").join(touched, [*by, "month_start"], "left_anti")
-                      .unionByName(totals))
-        self.store.commit(batch_id, replace={"months": months}, append={"customer_months": delta},
-                          partition_by={"customer_months": ["month_start"]})
-        delta.unpersist()
+        month, customer = [*self.by, "month_start"], [*self.by, "month_start", "user_id"]
+        delta = (ledger_rows(batch).filter(is_active()).withColumn("month_start", F.trunc("date", "MM"))
+                 .groupBy(*customer).agg(money_sum(revenue_or_zero()).alias("revenue"), F.count(F.lit(1)).alias("rows")))
+        known = self.store.read("customer_months").select(*[F.col(c).alias(f"_{c}") for c in customer])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in customer]
+        marked = delta.join(known, same, "left").withColumn("new", F.col("_user_id").isNull()).select(
+            *customer, "revenue", "rows", "new").cache()
+        changes = marked.select(*month, "revenue", F.col("new").cast("bigint").alias("customers"), "rows")
+        months = self.store.read("months").unionByName(changes).groupBy(*month).agg(
+            *[F.sum(c).alias(c) for c in ("revenue", "customers", "rows")])
+        months = months.withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
+        self.store.commit(batch_id, replace={"months": months},
+                          append={"customer_months": marked.filter("new").select(*customer)})
+        marked.unpersist()
 
     def result(self) -> DataFrame:
-        return self.store.read("months")
+        return self.store.read("months").select(*self.by, "month_start", as_double("revenue").alias("mrr"), "customers", "rows")
