@@ -63,9 +63,9 @@ def gradients(model: Model, seen: np.ndarray, target: np.ndarray) -> Model:
     return Model(member @ wrong, *[np.stack(x) for x in zip(*found)])
 
 
-def count_pairs(classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one, flattened."""
-    return np.bincount(classes[:-1].astype(np.int64) * CLASSES + classes[1:], minlength=CLASSES ** 2)
+def count_pairs(classes: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How often each class of ``after`` follows each one of ``classes``, flattened."""
+    return np.bincount(classes.astype(np.int64) * CLASSES + after, minlength=CLASSES ** 2)
 
 
 def start(pairs: np.ndarray) -> Model:
@@ -111,7 +111,7 @@ def bounded(model: Model) -> Model:
 
 def train(classes: np.ndarray) -> Model:
     """Fit a model on a stream of classes: pair counts first, then attention."""
-    return improve(start(count_pairs(classes)), classes)
+    return improve(start(count_pairs(classes[:-1], classes[1:])), classes)
 
 
 def score_streams(model: Model, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

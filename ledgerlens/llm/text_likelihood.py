@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import attention
 from ledgerlens.llm.corpus import documents, fold
-from ledgerlens.llm.shingles import text_slices, word_hashes
-from ledgerlens.llm.word_ids import REMEMBERED, WordIds, worker_ids
+from ledgerlens.llm.shingles import HASHED_BYTES, text_slices, word_hashes
+from ledgerlens.llm.word_ids import WordIds, worker_ids
 
 #: Id that ends a text, and the word that stands for it here.
 END, END_WORD = 1, b"\n"
@@ -26,8 +26,9 @@ FITTED_TOKENS, ROUNDS = 2_000_000, 3
 COMMON_WORDS = 2_000_000
 #: Groups of rare token ids, by the common ids up to so many tokens before them.
 GROUPS, NEAR = 16, 8
-#: Characters scored at once (or one longer text), which bounds a task's memory.
-SLICE = 1_000_000
+#: Characters scored at once (or one longer text), token ids counted at once, and words that a task keeps numbers of:
+#: they bound its memory.
+SLICE, COUNTED, NUMBERED = 1_000_000, 2_000_000, 300_000
 
 
 class Counts(NamedTuple):
@@ -52,7 +53,7 @@ def count_words(train: DataFrame) -> DataFrame:
     """Occurrences of every distinct word (by 64-bit hash) in the texts of ``train``: word, n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch["text"]):
+            for _, data, offsets in text_slices(batch["text"], HASHED_BYTES):
                 found, n = np.unique(word_hashes(data, offsets)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -76,23 +77,32 @@ def token_ids(texts: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, end = worker_ids(tokenizer), np.uint32(END).tobytes()
         for batch in batches:
-            coded = [b"".join([*(ids[w] for w in split(text.as_py() or "")[:-1]), end]) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(coded, pa.binary())], ["doc_id", "ids"])
+            for begin, texts in slices(batch["text"]):
+                coded = [b"".join([*(ids[w] for w in text[:-1]), end]) for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(begin, len(texts)), pa.array(coded, pa.binary())], ["doc_id", "ids"])
 
     return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
 def stream_of(batch: pa.RecordBatch) -> np.ndarray:
     """The token ids of a batch of texts, one text after another."""
-    return np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype="<u4").astype(np.int64)
+    return np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype="<u4")
 
 
-def tally(coded: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Sum of ``count`` (``size`` numbers, from a stream of token ids) over all texts."""
+def tally(coded: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int, apart: Iterable[int] = (0,)) -> np.ndarray:
+    """Sum of ``count`` (``size`` numbers) over the tokens of all texts.
+
+    It gets token ids, and for each of them the id that stands so many places later, for every number in ``apart``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total += count(stream_of(batch))
+            stream = stream_of(batch)
+            for places in apart:
+                for begin in range(places, len(stream), COUNTED):
+                    later = stream[begin:begin + COUNTED].astype(np.int64)
+                    total += count(stream[begin - places:begin - places + len(later)], later)
         place = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
 
@@ -108,7 +118,7 @@ def token_classes(coded: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.nda
     Common ids have a class of their own. Rare ones are grouped by the common id
     that they follow most closely, which tells languages apart.
     """
-    n = tally(coded, lambda ids: np.bincount(ids, minlength=vocabulary), vocabulary) + 0.01
+    n = tally(coded, lambda _, ids: np.bincount(ids, minlength=vocabulary), vocabulary) + 0.01
     order = np.argsort(-n, kind="stable")
     own = attention.CLASSES - GROUPS
     classes, rest = np.zeros(len(n), dtype=np.int64), order[own:]
@@ -116,8 +126,8 @@ def token_classes(coded: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.nda
     common = np.full(len(n), GROUPS)
     common[order[:GROUPS]] = np.arange(GROUPS)
     size = vocabulary * (GROUPS + 1)
-    near = tally(coded, lambda ids: sum(np.bincount(ids[k:] * (GROUPS + 1) + common[ids[:-k]], minlength=size)
-                                        for k in range(1, NEAR + 1)), size).reshape(vocabulary, -1)[:, :GROUPS] + 0.1
+    near = tally(coded, lambda before, ids: np.bincount(ids * (GROUPS + 1) + common[before], minlength=size), size,
+                 range(1, NEAR + 1)).reshape(vocabulary, -1)[:, :GROUPS] + 0.1
     classes[rest] = own + (near / near.sum(axis=0))[rest].argmax(axis=1)
     return classes, np.log(n / np.bincount(classes, n, attention.CLASSES)[classes])
 
@@ -129,12 +139,12 @@ def fit_attention(coded: DataFrame, classes: np.ndarray) -> attention.Model:
     tasks' models are averaged by their number of tokens. With several tasks the
     texts are dealt to ``ROUNDS``, each of which starts from the average before.
     """
-    pairs = tally(coded, lambda ids: attention.count_pairs(classes[ids]), attention.CLASSES ** 2)
+    pairs = tally(coded, lambda ids, after: attention.count_pairs(classes[ids], classes[after]), attention.CLASSES ** 2, (1,))
     model, tasks = attention.start(pairs), int(pairs.sum()) // FITTED_TOKENS + 1
     rounds = ROUNDS if tasks > 1 else 1
     for number in range(rounds):
         def run(batches: Iterator[pa.RecordBatch], model: attention.Model = model) -> Iterator[pa.RecordBatch]:
-            stream = np.concatenate([np.zeros(0, dtype=np.int64), *map(stream_of, batches)])
+            stream = np.concatenate([np.zeros(0, dtype="<u4"), *map(stream_of, batches)])
             fitted = np.concatenate([x.ravel() for x in attention.improve(model, classes[stream])]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(fitted))), pa.array(fitted * len(stream)),
                                               pa.array(np.full(len(fitted), len(stream)))], ["place", "value", "tokens"])
@@ -224,6 +234,8 @@ def weigh_counts(texts: DataFrame, words: DataFrame, language: Language) -> floa
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.frombuffer(table.hashes, dtype=np.int64)[numbers[inside]]),
                      pa.array(np.round(attended[inside] * 20).astype(np.int64))], ["word", "level"])
+                if len(table) > NUMBERED:
+                    table = Words(shared.value, worker_ids(shared.value.tokenizer))
 
     seen = texts.select("text").mapInArrow(run, "word long, level long").groupBy("word", "level").agg(F.count("*").alias("times"))
     here = seen.groupBy("word").agg(F.sum("times").alias("here"), F.collect_list(F.struct("level", "times")).alias("seen"))
@@ -306,7 +318,7 @@ def score_texts(docs: DataFrame, language: Language) -> DataFrame:
                      *map(pa.array, sums), *(pa.ListArray.from_arrays(lists, x) for x in (hashes[begins], places))],
                     ["row", "doc_id", "n_tokens", "score", "n_known", "base_sum", "rare", "attended"])
                 row += len(texts)
-                if len(words) > REMEMBERED:
+                if len(words) > NUMBERED:
                     words = Words(language, worker_ids(language.tokenizer))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from ledgerlens.llm import (
     attention, benchmark_overlap, html_text, language_spans, long_repeats, near_duplicates, order_minhash, packing, run_index,
     shards, text_likelihood, toxicity,
 )
+from ledgerlens.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, length string"
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra", "so", "ti") for b in ("dan", "fel", "gor", "hun", "jas", "kip")]
@@ -321,6 +324,28 @@ def test_attention_scores_each_token_once():
     assert both[:299:2].mean() > -0.6 > both[1:299:2].mean()
 
 
+def test_tokens_of_long_texts_are_counted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "COUNTED", 4)
+    ids = np.array([1, 2, 3, 1, 2, 3, 4, 1, 2, 1], dtype="<u4")
+
+    def count(before, after):
+        assert len(before) == len(after) <= 4
+        return np.bincount(before * 5 + after, minlength=25)
+
+    coded = spark.createDataFrame([(1, ids.tobytes())], "doc_id long, ids binary")
+    expected = sum(np.bincount(ids[:-k] * 5 + ids[k:], minlength=25) for k in (1, 3))
+    assert text_likelihood.tally(coded, count, 25, (1, 3)).tolist() == expected.tolist()
+
+
+def test_hashing_words_takes_bounded_memory():
+    texts = pa.array([" ".join(WORDS) * 40] * 800)
+    tracemalloc.start()
+    assert sum(map(len, shingle_sets(texts))) > 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 6_000_000 and peak < 120_000_000
+
+
 def test_likelihoods_beat_word_counts_on_new_texts(spark, docs, texts, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
