@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers, and the longest word worth remembering.
-REMEMBERED, LONG_WORD = 1_000_000, 64
+REMEMBERED, LONG_WORD = 500_000, 64
 _workers: dict[int, WordIds] = {}
 
 
